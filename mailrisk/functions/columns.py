@@ -20,14 +20,42 @@ def py_regex(pattern: str) -> str:
     return PY_FLAGS + pattern
 
 
+def literal_prefix(pattern: str) -> str:
+    """The literal text every match of a pattern starts with (after a leading word boundary)."""
+    import re
+    m = re.match(r"(?:\\b)?([a-z0-9 ]+)", pattern)
+    return m.group(1) if m else ""
+
+
+def guarded_rlike(text: Column, pattern: str) -> Column:
+    """``text RLIKE pattern``, tried only where the pattern's literal prefix occurs."""
+    needle = literal_prefix(pattern)
+    match = text.rlike(py_regex(pattern))
+    return (F.contains(text, F.lit(needle)) & match) if needle else match
+
+
+def any_guarded_rlike(text: Column, patterns) -> Column:
+    cond = None
+    for p in patterns:
+        c = guarded_rlike(text, p)
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def any_regex(patterns) -> str:
     """One alternation of several patterns."""
     return py_regex("(?:" + "|".join(patterns) + ")")
 
 
-def extract_all(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches, in order; empty for null text."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), F.array().cast("array<string>"))
+def extract_all(text: Column, pattern: str, needle: str | None = None) -> Column:
+    """All non-overlapping matches, in order; empty for null text.
+
+    ``needle`` is a substring every match contains; text without it skips the regex.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    if needle is not None:
+        found = F.when(F.contains(text, F.lit(needle)), found)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def first_header(header_list: Column, name: str) -> Column:

@@ -48,6 +48,28 @@ def distinct_messages(df: DataFrame, key: str = "message_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# Inputs up to this size are spread over all cores before decoding.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def spread_small_input(raw: DataFrame) -> DataFrame:
+    """Spreads a small batch input over every core before the per-message Python step.
+
+    Large inputs get their parallelism from file splits, and their bytes are never
+    shuffled. A small table may sit in one Parquet row group, hence one task;
+    decoding costs far more per row than moving the row, so a round-robin
+    repartition pays off there. The size is taken from the file listing.
+    """
+    if raw.isStreaming:
+        return raw
+    spark = raw.sparkSession
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = spark.sparkContext.defaultParallelism
+    if size <= SMALL_INPUT_BYTES and cores > 1:
+        return raw.repartition(cores)
+    return raw
+
+
 def readable(raw: DataFrame) -> DataFrame:
     """Rows that carry content. Empty and junk content are readable and get scored."""
     return raw.where(F.col("content").isNotNull())
@@ -96,23 +118,23 @@ def html_links(parts: Column) -> Column:
 def urls(parts: Column) -> Column:
     """Distinct URLs: pattern hits of each part, then that part's HTML links."""
     return F.array_distinct(F.flatten(F.transform(parts, lambda p: F.concat(
-        C.extract_all(p["text"], URL_RE),
+        C.extract_all(p["text"], URL_RE, "http"),
         F.filter(p["hrefs"], lambda h: F.startswith(h, F.lit("http"))),
     ))))
 
 
 def addresses(header_list: Column, parts: Column) -> Column:
     """Distinct addresses of From, To, Cc, Reply-To, then of every part."""
-    from_headers = [C.extract_all(C.first_header(header_list, n), ADDRESS_RE)
+    from_headers = [C.extract_all(C.first_header(header_list, n), ADDRESS_RE, "@")
                     for n in ("from", "to", "cc", "reply-to")]
-    from_parts = F.flatten(F.transform(parts, lambda p: C.extract_all(p["text"], ADDRESS_RE)))
+    from_parts = F.flatten(F.transform(parts, lambda p: C.extract_all(p["text"], ADDRESS_RE, "@")))
     return F.array_distinct(F.concat(*from_headers, from_parts))
 
 
 def relay_ips(header_list: Column) -> Column:
     """Distinct dotted quads of all Received headers, in order; octets unchecked."""
     received = F.filter(header_list, lambda h: h["name"] == F.lit("received"))
-    return F.array_distinct(F.flatten(F.transform(received, lambda h: C.extract_all(h["value"], IP_RE))))
+    return F.array_distinct(F.flatten(F.transform(received, lambda h: C.extract_all(h["value"], IP_RE, "."))))
 
 
 def attachment_list(parts: Column, multipart: Column) -> Column:
@@ -173,7 +195,7 @@ def messages(decoded: DataFrame) -> DataFrame:
 
 def ingest(raw: DataFrame) -> DataFrame:
     """Readable raw rows to parsed messages (before collapsing replays)."""
-    return messages(decode(readable(raw)))
+    return messages(decode(spread_small_input(readable(raw))))
 
 
 def rejects(raw: DataFrame) -> DataFrame:

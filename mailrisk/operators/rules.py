@@ -69,17 +69,13 @@ def rule_keywords_body(cfg: DetectionConfig) -> Column:
 
 def rule_password_request(cfg: DetectionConfig = None) -> Column:
     """The text body asks for a password or credentials."""
-    t = F.col("lc_text")
-    # Every pattern needs one of these words; the cheap test spares the regex.
-    guard = (F.contains(t, F.lit("password")) | F.contains(t, F.lit("credentials"))
-             | F.contains(t, F.lit("mot de passe")))
-    cond = guard & t.rlike(C.any_regex(config.PASSWORD_PATTERNS))
+    cond = C.any_guarded_rlike(F.col("lc_text"), config.PASSWORD_PATTERNS)
     return _fire(cond, "Demande de mot de passe detectee")
 
 
 def rule_sensitive_data(cfg: DetectionConfig = None) -> Column:
     """The text body asks for card, bank or identity numbers."""
-    cond = F.col("lc_text").rlike(C.any_regex(config.SENSITIVE_PATTERNS))
+    cond = C.any_guarded_rlike(F.col("lc_text"), config.SENSITIVE_PATTERNS)
     return _fire(cond, "Demande de donnees sensibles detectee")
 
 
@@ -88,7 +84,7 @@ def urgency_count() -> Column:
     t = F.col("lc_text")
     total = None
     for p in config.URGENCY_PATTERNS:
-        one = t.rlike(C.py_regex(p)).cast("int")
+        one = C.guarded_rlike(t, p).cast("int")
         total = one if total is None else total + one
     return total
 

@@ -46,8 +46,8 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys=("mes
     rows = updates.dropDuplicates(keys).withColumn("bucket", bucket_of(keys, buckets))
     if rows.isEmpty():
         return
-    if not path_exists(spark, table):
-        rows.write.partitionBy("bucket").parquet(table)
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(table)
         return
     current = spark.read.parquet(table)
     touched = rows.select("bucket").distinct()

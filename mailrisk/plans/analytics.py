@@ -33,7 +33,7 @@ def rule_catalog(spark: SparkSession) -> DataFrame:
 def _fired_mask():
     """Bit (rule_no - 1) set for every fired rule of the message."""
     return F.aggregate(F.col("detection_results"), F.lit(0),
-                       lambda acc, v: acc + F.when(v["triggered"], F.shiftleft(F.lit(1), v["rule_no"] - 1))
+                       lambda acc, v: acc + F.when(v["triggered"], F.pow(F.lit(2), v["rule_no"] - 1).cast("int"))
                        .otherwise(F.lit(0)))
 
 
@@ -51,25 +51,30 @@ def rule_fire_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages on which each pair of rules fired together, with lift.
 
-    One global aggregate over a per-message bit mask of fired rules: every pair
-    count is a partial sum, so no per-message pairs are generated or shuffled.
+    Messages are first counted per fired-rule bit mask (at most 2^15 distinct
+    masks, combined on the map side); pairs are expanded only on that small
+    table, never per message.
     """
     n_rules = len(config.RULE_NAMES)
-    masked = corpus_analyses(spark, data_dir).select(_fired_mask().alias("m"))
-    m = F.col("m")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.when(F.shiftright(m, a - 1) % 2 == 1, 1).otherwise(0)).alias(f"f{a}")
-             for a in range(1, n_rules + 1)]
-    pairs = [(a, b) for a in range(1, n_rules + 1) for b in range(a + 1, n_rules + 1)]
-    for a, b in pairs:
-        both = (1 << (a - 1)) | (1 << (b - 1))
-        aggs.append(F.sum(F.when(F.col("m").bitwiseAND(both) == both, 1).otherwise(0)).alias(f"p{a}_{b}"))
-    totals = masked.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("rule_a"), F.lit(b).alias("rule_b"), F.col(f"p{a}_{b}").alias("messages"),
-                 F.col(f"f{a}").alias("fa"), F.col(f"f{b}").alias("fb"))
-        for a, b in pairs]))
-    out = totals.select(F.col("n"), rows.alias("r")).select("n", "r.*").where(F.col("messages") > 0)
+    masks = corpus_analyses(spark, data_dir).groupBy(_fired_mask().alias("m")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+    def has(r):
+        return F.shiftright(F.col("m"), r - 1).bitwiseAND(1) == 1
+
+    # Rule 0 stands for "every message", so its count is the corpus size.
+    singles = masks.select("cnt", F.explode(F.array(*[
+        F.when(F.lit(r == 0) | has(r), F.lit(r)) for r in range(0, n_rules + 1)])).alias("rule")) \
+        .where(F.col("rule").isNotNull()).groupBy("rule").agg(F.sum("cnt").alias("fired"))
+    pairs = masks.select("cnt", F.explode(F.array(*[
+        F.when(has(a) & has(b), F.struct(F.lit(a).alias("rule_a"), F.lit(b).alias("rule_b")))
+        for a in range(1, n_rules + 1) for b in range(a + 1, n_rules + 1)])).alias("p")) \
+        .where(F.col("p").isNotNull()).groupBy("p.rule_a", "p.rule_b").agg(F.sum("cnt").alias("messages"))
+    fa = singles.select(F.col("rule").alias("rule_a"), F.col("fired").alias("fa"))
+    fb = singles.select(F.col("rule").alias("rule_b"), F.col("fired").alias("fb"))
+    n = singles.where(F.col("rule") == 0).select(F.col("fired").alias("n"), F.lit(0).alias("zero"))
+    out = (pairs.withColumn("zero", F.lit(0)).join(F.broadcast(fa), "rule_a").join(F.broadcast(fb), "rule_b")
+           .join(F.broadcast(n), "zero"))
     return out.select("rule_a", "rule_b", F.col("messages").cast("long"),
                       (F.col("messages") * F.col("n") / (F.col("fa") * F.col("fb"))).alias("lift"))
 

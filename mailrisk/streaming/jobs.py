@@ -73,9 +73,11 @@ def start_high_risk_alerts(spark: SparkSession, landing: str, table: str, checkp
                            cfg: DetectionConfig = config.DEFAULT_CONFIG,
                            threshold: int = config.HIGH_RISK_SCORE) -> StreamingQuery:
     """Appends one alert per arriving message scoring ``threshold`` or more."""
-    s = _scored(read_landing(spark, landing), cfg).where(F.col("score") >= threshold)
+    s = _scored(read_landing(spark, landing), cfg)
+    # Collapse replays first: filtering on the score before the stateful step would
+    # fuse it with the per-batch watermark predicate and recompile every batch.
     once = s.withWatermark("ingested_at", REPLAY_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    return _append(once.select("message_id", "mailbox", "received_at", "score", "risk_level", "fired"),
+    return _append(once.where(F.col("score") >= threshold).select("message_id", "mailbox", "received_at", "score", "risk_level", "fired"),
                    table, checkpoint)
 
 
@@ -91,7 +93,7 @@ def _upsert_each_batch(spark: SparkSession, table: str, keys, finish=None):
     """foreachBatch body: stage the batch once (a re-run overwrites it), then merge it."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish is not None else batch
-        staged = f"{table}/_batches/{batch_id}"
+        staged = f"{table}_batches/{batch_id}"
         rows.write.mode("overwrite").parquet(staged)
         merge_by_key(spark, table, spark.read.parquet(staged), keys)
         remove_own_folder(spark, staged)
