@@ -334,3 +334,13 @@ SELECT DISTINCT message_id, mailbox, received_at, ingested_at,
 FROM raw_mail
 WHERE (epoch_us(ingested_at) - epoch_us(received_at)) / 3600000000.0 > 6
 """
+
+
+# DuckDB SQL stating the groups of messages with identical bytes.
+EXACT_DUPLICATES_SQL = """
+SELECT sha256(content) AS content_sha256, count(*) AS copies,
+       list_sort(list(message_id)) AS message_ids, count(DISTINCT mailbox) AS mailboxes
+FROM (SELECT DISTINCT message_id, mailbox, content FROM raw_mail WHERE content IS NOT NULL)
+GROUP BY content
+HAVING count(*) >= 2
+"""

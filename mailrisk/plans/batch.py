@@ -231,3 +231,11 @@ DEDUPED_RAW_MAIL_SQL = """
 SELECT DISTINCT message_id, file_path, file_name, mailbox, received_at, ingested_at, size_bytes, content
 FROM raw_mail
 """
+
+
+# DuckDB SQL stating the rejects: messages without content.
+REJECTS_SQL = """
+SELECT DISTINCT message_id, file_path, 'content is null: message file could not be read' AS error
+FROM raw_mail
+WHERE content IS NULL
+"""

@@ -12,6 +12,8 @@ TABLES = ("raw_mail", "gateway_verdicts", "analyst_labels", "rule_lists")
 CASES = [
     (lists.load_rule_list, lists.RULE_LIST_ENTRIES_SQL),
     (batch.dedupe_raw_mail, batch.DEDUPED_RAW_MAIL_SQL),
+    (batch.split_rejects, batch.REJECTS_SQL),
+    (analytics.exact_duplicate_messages, analytics.EXACT_DUPLICATES_SQL),
     (analytics.late_arrival_report, analytics.LATE_ARRIVALS_SQL),
     (labels.current_analyst_labels, labels.CURRENT_LABELS_SQL),
     (gateway.resolve_weights, gateway.RESOLVED_WEIGHTS_SQL),
