@@ -7,6 +7,9 @@ Unicode classes, and only LF ends a line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,22 @@ from mailrisk import config
 
 PY_FLAGS = "(?Ud)"
 
+_BUILT: dict = {}
+
+
+def built_once(key, build: Callable):
+    """The value of ``build()``, made once per Spark application and ``key``.
+
+    For column expressions that depend only on configuration (the rule set, the
+    parsed-message projection): building them takes thousands of calls into the
+    JVM, and every job of a session can share one copy.
+    """
+    sc = SparkContext._active_spark_context
+    k = (sc.applicationId if sc is not None else None, key)
+    if k not in _BUILT:
+        _BUILT[k] = build()
+    return _BUILT[k]
+
 
 def py_regex(pattern: str) -> str:
     """A Java pattern that matches like the given Python pattern on str input."""

@@ -157,18 +157,16 @@ def attachment_list(parts: Column, multipart: Column) -> Column:
         F.array().cast(T.ArrayType(schemas.ATTACHMENT)))
 
 
-def messages(decoded: DataFrame) -> DataFrame:
-    """The parsed-message table: headers, bodies, indicators and domains per row."""
+def _message_columns() -> tuple[list[Column], dict[str, Column]]:
+    """The parsed-message columns derived from the decoded ones, and the domain columns."""
     hl = F.col("header_list")
     auth = F.nullif(C.first_header(hl, "authentication-results"), F.lit(""))
     last_html = F.when(F.col("is_multipart"), _last_part("text/html"))
-    keep = [c for c in PASSTHROUGH if c in decoded.columns]
-    df = decoded.select(
-        *keep,
+    derived = [
         F.col("decode_error").alias("error"),
-        "header_list",
-        "is_multipart",
-        "parts",
+        F.col("header_list"),
+        F.col("is_multipart"),
+        F.col("parts"),
         F.struct(
             C.or_na(C.first_header(hl, "from")).alias("From"),
             C.or_na(C.first_header(hl, "to")).alias("To"),
@@ -186,11 +184,19 @@ def messages(decoded: DataFrame) -> DataFrame:
         F.coalesce(last_html["html_tags"], F.array().cast("array<string>")).alias("html_tags"),
         F.coalesce(last_html["html_attrs"], F.array().cast("array<string>")).alias("html_attrs"),
         F.coalesce(last_html["html_links"], F.array().cast("array<string>")).alias("html_links"),
-    )
-    return df.withColumns({
+    ]
+    domains = {
         "sender_domain": C.sender_domain(F.col("headers.From")),
         "authorities": C.authorities(F.col("urls")),
-    })
+    }
+    return derived, domains
+
+
+def messages(decoded: DataFrame) -> DataFrame:
+    """The parsed-message table: headers, bodies, indicators and domains per row."""
+    derived, domains = C.built_once("message columns", _message_columns)
+    keep = [c for c in PASSTHROUGH if c in decoded.columns]
+    return decoded.select(*keep, *derived).withColumns(domains)
 
 
 def ingest(raw: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ FEATURES = ("lc_subject", "lc_from", "lc_text", "lc_html", "lc_auth", "body_wind
 
 def features(messages: DataFrame) -> DataFrame:
     """Adds the lower-cased subject, sender, text, HTML, auth value and keyword window."""
-    lc_text = F.lower(F.col("body.full_text"))
-    return messages.withColumns({
+    lowered, window = C.built_once("rule features", lambda: ({
         "lc_subject": F.lower(F.col("headers.Subject")),
         "lc_from": F.lower(F.col("headers.From")),
-        "lc_text": lc_text,
+        "lc_text": F.lower(F.col("body.full_text")),
         "lc_html": F.lower(F.col("body.full_html")),
         "lc_auth": F.lower(F.col("authentication.raw")),
-    }).withColumn("body_window", F.substring("lc_text", 1, config.BODY_KEYWORD_WINDOW))
+    }, F.substring("lc_text", 1, config.BODY_KEYWORD_WINDOW)))
+    return messages.withColumns(lowered).withColumn("body_window", window)
 
 
 def verdict(triggered: Column, reason: Column) -> Column:
@@ -232,6 +232,10 @@ RULES = (
 
 def verdicts(cfg: DetectionConfig = config.DEFAULT_CONFIG) -> Column:
     """All fifteen verdicts in catalog order: array<struct<rule_no, name, triggered, reason, weight>>."""
+    return C.built_once(("verdicts", cfg), lambda: _build_verdicts(cfg))
+
+
+def _build_verdicts(cfg: DetectionConfig) -> Column:
     items = []
     for no, (name, builder) in enumerate(zip(config.RULE_NAMES, RULES), start=1):
         v = builder(cfg)

@@ -56,25 +56,19 @@ def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     table, never per message.
     """
     n_rules = len(config.RULE_NAMES)
+    # At most 2^15 rows, so the corpus size N is attached by a window over the whole table.
     masks = corpus_analyses(spark, data_dir).groupBy(_fired_mask().alias("m")).agg(
-        F.count(F.lit(1)).alias("cnt"))
-
-    def has(r):
-        return F.shiftright(F.col("m"), r - 1).bitwiseAND(1) == 1
-
-    # Rule 0 stands for "every message", so its count is the corpus size.
-    singles = masks.select("cnt", F.explode(F.array(*[
-        F.when(F.lit(r == 0) | has(r), F.lit(r)) for r in range(0, n_rules + 1)])).alias("rule")) \
-        .where(F.col("rule").isNotNull()).groupBy("rule").agg(F.sum("cnt").alias("fired"))
-    pairs = masks.select("cnt", F.explode(F.array(*[
-        F.when(has(a) & has(b), F.struct(F.lit(a).alias("rule_a"), F.lit(b).alias("rule_b")))
-        for a in range(1, n_rules + 1) for b in range(a + 1, n_rules + 1)])).alias("p")) \
-        .where(F.col("p").isNotNull()).groupBy("p.rule_a", "p.rule_b").agg(F.sum("cnt").alias("messages"))
-    fa = singles.select(F.col("rule").alias("rule_a"), F.col("fired").alias("fa"))
-    fb = singles.select(F.col("rule").alias("rule_b"), F.col("fired").alias("fb"))
-    n = singles.where(F.col("rule") == 0).select(F.col("fired").alias("n"), F.lit(0).alias("zero"))
-    out = (pairs.withColumn("zero", F.lit(0)).join(F.broadcast(fa), "rule_a").join(F.broadcast(fb), "rule_b")
-           .join(F.broadcast(n), "zero"))
+        F.count(F.lit(1)).alias("cnt")).withColumn("n", F.sum("cnt").over(Window.partitionBy()))
+    bits = F.filter(F.sequence(F.lit(1), F.lit(n_rules)),
+                    lambda r: F.col("m").bitwiseAND(F.pow(F.lit(2), r - 1).cast("int")) != 0)
+    fired = masks.select("m", "cnt", "n", F.explode(bits).alias("rule_a"))
+    singles = fired.groupBy("rule_a").agg(F.sum("cnt").alias("fa"))
+    pairs = fired.select("cnt", "n", "rule_a",
+                         F.explode(F.filter(bits, lambda r: r > F.col("rule_a"))).alias("rule_b")) \
+        .groupBy("rule_a", "rule_b").agg(F.sum("cnt").alias("messages"), F.max("n").alias("n"))
+    fb = singles.select(F.col("rule_a").alias("rule_b"), F.col("fa").alias("fb"))
+    # Both sides have at most fifteen rows.
+    out = pairs.join(F.broadcast(singles), "rule_a").join(F.broadcast(fb), "rule_b")
     return out.select("rule_a", "rule_b", F.col("messages").cast("long"),
                       (F.col("messages") * F.col("n") / (F.col("fa") * F.col("fb"))).alias("lift"))
 
