@@ -19,8 +19,9 @@ Plan, all DataFrame operations:
    length bound ``t * |larger| <= |smaller|`` and de-duplicated.
 4. Each candidate is verified with the exact intersection size of both arrays.
 
-The signed sets are checkpointed to the session's checkpoint folder first, so
-the (expensive) plan that produced them runs once.
+The signed sets and the representatives are checkpointed to the session's
+checkpoint folder, so the (expensive) plan that produced them runs once and the
+representatives are aggregated once.
 """
 
 from __future__ import annotations
@@ -54,10 +55,11 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     # Written once: every later step reads these rows, not the plan that made them.
     members = sets.select("id", set_signature(F.col("tokens")).alias("sig"), "tokens").checkpoint()
-    # One representative per group of identical sets: the smallest id.
+    # One representative per group of identical sets: the smallest id. Four later
+    # steps read it, so it is written once rather than re-aggregated by each.
     reps = members.groupBy("sig").agg(F.min(F.struct("id", "tokens")).alias("r")).select(
         "sig", F.col("r.id").alias("rep"), F.col("r.tokens").alias("tokens"),
-        F.col("sig.n").alias("n"))
+        F.col("sig.n").alias("n")).checkpoint()
 
     tokens = reps.select("rep", "n", F.explode("tokens").alias("token"))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
