@@ -22,6 +22,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailrisk.session import checkpointed
+
 log = logging.getLogger(__name__)
 
 
@@ -31,16 +33,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has columns ``node`` (bigint) and ``key`` (any type). Raises if
     the labels have not settled after ``max_rounds`` rounds.
     """
-    e = edges.select("node", "key").dropDuplicates().checkpoint()
-    labels = e.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    e = checkpointed(edges.select("node", "key").dropDuplicates())
+    labels = checkpointed(e.select("node").distinct().select("node", F.col("node").alias("label")))
     for round_no in range(1, max_rounds + 1):
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = e.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("kl"))
         stepped = labels.join(via_keys, "node", "left").select(
             "node", F.least("label", F.coalesce("kl", "label")).alias("label"))
         target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(target, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
+        jumped = checkpointed(stepped.join(target, "label", "left").select(
+            "node", F.least("label", F.coalesce("jump", "label")).alias("label")))
         changed = jumped.join(labels.withColumnRenamed("label", "before"), "node") \
             .where(F.col("label") != F.col("before")).count()
         labels = jumped

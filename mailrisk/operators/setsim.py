@@ -31,6 +31,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailrisk.session import checkpointed
+
 
 def _fraction(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
@@ -54,12 +56,12 @@ def similar_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     num, den = t.numerator, t.denominator
 
     # Written once: every later step reads these rows, not the plan that made them.
-    members = sets.select("id", set_signature(F.col("tokens")).alias("sig"), "tokens").checkpoint()
+    members = checkpointed(sets.select("id", set_signature(F.col("tokens")).alias("sig"), "tokens"))
     # One representative per group of identical sets: the smallest id. Four later
     # steps read it, so it is written once rather than re-aggregated by each.
-    reps = members.groupBy("sig").agg(F.min(F.struct("id", "tokens")).alias("r")).select(
+    reps = checkpointed(members.groupBy("sig").agg(F.min(F.struct("id", "tokens")).alias("r")).select(
         "sig", F.col("r.id").alias("rep"), F.col("r.tokens").alias("tokens"),
-        F.col("sig.n").alias("n")).checkpoint()
+        F.col("sig.n").alias("n")))
 
     tokens = reps.select("rep", "n", F.explode("tokens").alias("token"))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))

@@ -14,6 +14,7 @@ from mailrisk import config
 from mailrisk.functions import columns as C
 from mailrisk.operators import ingest
 from mailrisk.plans.analysis import corpus_analyses
+from mailrisk.session import checkpointed
 from mailrisk.sources.rule_lists import list_values
 from mailrisk.sources.tables import read_table
 
@@ -313,8 +314,8 @@ def heavy_hitter_url_authorities(spark: SparkSession, data_dir: str, share: floa
     Counts are exact (a grouped count); the per-message authority sets are
     checkpointed once so the corpus size and the counts come from one scoring pass.
     """
-    sets = corpus_analyses(spark, data_dir).select(
-        "message_id", F.array_distinct("authorities").alias("authorities")).checkpoint()
+    sets = checkpointed(corpus_analyses(spark, data_dir).select(
+        "message_id", F.array_distinct("authorities").alias("authorities")))
     n = sets.count()
     counts = sets.select(F.explode("authorities").alias("authority")).groupBy("authority") \
         .agg(F.count(F.lit(1)).alias("messages"))

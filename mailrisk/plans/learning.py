@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailrisk import config
 from mailrisk.plans.analysis import corpus_analyses
 from mailrisk.plans.labels import current_analyst_labels
-from mailrisk.session import work_dir
+from mailrisk.session import checkpointed, work_dir
 
 HOLDOUT_MODULUS = 5
 N_RULES = len(config.RULE_NAMES)
@@ -56,7 +56,7 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows of the whole corpus, written once to the checkpoint folder."""
     work_dir(spark)
-    return model_rows(corpus_analyses(spark, data_dir)).checkpoint()
+    return checkpointed(model_rows(corpus_analyses(spark, data_dir)))
 
 
 CLASSIFIER_FEATURES = RULE_COLUMNS + ("score",)
