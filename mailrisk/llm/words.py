@@ -18,14 +18,14 @@ _BLOCK = 1 << 20
 _powers: list[np.ndarray] = []
 
 
-def _byte_class(pattern: str) -> np.ndarray:
+def byte_class(pattern: str) -> np.ndarray:
     return np.array([bool(re.fullmatch(pattern, chr(b))) for b in range(256)])
 
 
 #: Everything but ASCII white space.
-SPACED = _byte_class(r"[^\x20\x09-\x0D]")
+SPACED = byte_class(r"[^\x20\x09-\x0D]")
 #: ASCII digits and letters, and every character beyond ASCII.
-ALNUM = _byte_class(r"[0-9A-Za-z\x80-\xFF]")
+ALNUM = byte_class(r"[0-9A-Za-z\x80-\xFF]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
