@@ -3,19 +3,20 @@
 Two documents link when their sets of n-grams overlap by at least ``threshold``
 (intersection over union). The join loses no link and has no cap:
 
-1. One pass over the texts gives each set's size, a 128-bit identity and its
-   part keys. Sets are banded by size. In a band whose linked sets differ by at
+1. Passes over the texts give each set's size, a 128-bit identity and its part
+   keys. Sets are banded by size. In a band whose linked sets differ by at
    most H n-grams, the n-grams are dealt to more than H parts by hash, so linked
    sets agree on a whole part, and that part's key. A set near the upper edge of
    its band takes part in the next band too.
 2. Sets that share a key meet in a tile. Tiles with the same members count once,
    and large groups are split into tiles of block pairs.
-3. In a tile each set is a hashed bitmap. ``(|A| + |B| - bits(A xor B)) / 2``
-   bounds the overlap from above, so most pairs end there. The rest are checked
-   exactly on the sorted n-gram arrays.
-4. The first sweep over the tiles proposes a spanning forest only. The second
-   sweep proposes every surviving pair between different components. Copies are
-   therefore never expanded into all pairs.
+3. Each set is first checked against the earliest one that shares a tile, by an
+   exact intersection of the sorted n-gram arrays. That settles most groups.
+4. In tiles that still hold different components, each set is a hashed bitmap.
+   ``(|A| + |B| - bits(A xor B)) / 2`` bounds the overlap from above, and only
+   pairs with enough room are checked exactly. One sweep proposes just enough
+   pairs to join a tile up, the last one every pair between different components.
+   Copies are therefore never expanded into all pairs.
 
 Null or empty texts have an empty set and link with nothing. Texts with fewer
 words than an n-gram count as one n-gram. A null document id is kept as a row
@@ -29,17 +30,15 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm.tables import ragged, stored, text_bytes, text_slices
+from mailrisk.llm.tables import SLICE_BYTES, packed_texts, stored, text_bytes, text_slices, unpacked
 from mailrisk.llm.words import SPACED, mix, window_hashes, window_starts, word_hashes, word_spans
 from mailrisk.operators.components import connected_components
 from mailrisk.sources.tables import read_table
 
-BITS = 2048          # of a set's bitmap
 TILE_ROWS = 20_000   # a larger group is split into tiles of two blocks
 _SPARE = 2           # parts beyond H + 1, so that few sets must publish empty parts
 
@@ -99,18 +98,33 @@ def _part_keys(grams, owner, size, chosen, band, lows, t: Fraction):
     return keys[publish], np.bincount(row[publish], minlength=len(chosen))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], length: int, t: Fraction) -> Iterator[pa.RecordBatch]:
+def _identities(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Size and 128-bit identity of each set."""
+    for batch in text_slices(batches):
+        grams, owner = shingle_sets(batch.column("text"), length)
+        size = np.bincount(owner, minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(size), *(pa.array(x.view(np.int64)) for x in _identity(grams, owner, len(size)))],
+            ["doc_id", "n", "id1", "id2"])
+
+
+def _identity(grams: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    one, two = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
+    np.add.at(one, owner, mix(grams))
+    np.add.at(two, owner, mix(grams ^ np.uint64(0x5851F42D4C957F2D)))
+    return one, two
+
+
+def _keys(batches: Iterator[pa.RecordBatch], length: int, t: Fraction) -> Iterator[pa.RecordBatch]:
+    """The part keys of each set."""
     lows = size_bands()
     for batch in text_slices(batches):
         rows = batch.num_rows
         grams, owner = shingle_sets(batch.column("text"), length)
         size = np.bincount(owner, minlength=rows)
-        one, two = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
-        np.add.at(one, owner, mix(grams))
-        np.add.at(two, owner, mix(grams ^ np.uint64(0x5851F42D4C957F2D)))
         band = np.searchsorted(lows, size, "right") - 1
         # A set that this slice already holds sends no keys: a map-side combine for copies.
-        _, firsts = np.unique(np.stack([one, two], 1), axis=0, return_index=True)
+        _, firsts = np.unique(np.stack(_identity(grams, owner, rows), 1), axis=0, return_index=True)
         sends = np.zeros(rows, bool)
         sends[firsts] = True
         sends &= size > 0
@@ -120,11 +134,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int, t: Fraction) ->
         k1, n1 = _part_keys(grams, owner, size, here, band[here], lows, t)
         k2, n2 = _part_keys(grams, owner, size, over, band[over] + 1, lows, t)
         of = np.concatenate([np.repeat(here, n1), np.repeat(over, n2)])
-        keys = np.concatenate([k1, k2])[np.argsort(of, kind="stable")]
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(size.astype(np.int64)), pa.array(one.view(np.int64)),
-            pa.array(two.view(np.int64)), ragged(keys.view(np.int64), np.bincount(of, minlength=rows), pa.int64()),
-        ], ["doc_id", "n", "id1", "id2", "keys"])
+            pa.array(np.concatenate([k1, k2]).view(np.int64)), batch.column("doc_id").take(pa.array(of))], ["key", "doc_id"])
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,68 +154,110 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        grams, owner = shingle_sets(batch.column("text"), length)
-        bits = np.zeros((batch.num_rows, BITS), np.uint8)
-        where = (owner, (mix(grams) % np.uint64(BITS)).astype(np.int64))
-        np.bitwise_xor.at(bits, where, np.uint8(1))
-        packed = np.packbits(bits, axis=1)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([x.tobytes() for x in packed], pa.binary()),
-            ragged(grams.view(np.int64), np.bincount(owner, minlength=batch.num_rows), pa.int64()),
-        ], ["doc_id", "bits", "grams"])
-
-
-def _near(bits, size, one: int, others: np.ndarray, t: Fraction) -> np.ndarray:
-    """Those of ``others`` whose bitmap leaves room for enough overlap with ``one``."""
+    """Each set as a bitmap of hashes, 4 bits or more per n-gram; n-grams that share a bit cancel out."""
+    for batch in text_slices(batches, "packed", SLICE_BYTES // 4):
+        grams, owner = shingle_sets(unpacked(batch.column("packed")), length)
+        width = 1 << np.ceil(np.log2(np.maximum(4 * batch.column("n").to_numpy(), 512))).astype(np.int64)
+        begins = np.cumsum(width) - width
+        bits = np.zeros(width.sum(), np.uint8)
+        np.bitwise_xor.at(bits, begins[owner] + (mix(grams) & (width[owner] - 1).astype(np.uint64)).astype(np.int64), np.uint8(1))
+        raw = np.packbits(bits).tobytes()
+        maps = [raw[at // 8:(at + w) // 8] for at, w in zip(begins.tolist(), width.tolist())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(maps, pa.binary()),
+                                          batch.column("packed")], ["doc_id", "n", "bits", "packed"])
+
+
+def _same_width(maps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of the narrowest width; wider ones are folded."""
+    width = min(map(len, maps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, width)) for m in maps])
+
+
+def _room(bits: np.ndarray, size: np.ndarray, one: int, others: np.ndarray, t: Fraction) -> np.ndarray:
+    """Whether the bitmaps leave room for enough overlap between ``one`` and each of ``others``."""
     apart = np.bitwise_count(bits[others] ^ bits[one]).sum(1, dtype=np.int64)
     total = size[others] + size[one]
     shared = (total - apart) // 2
-    return others[shared * t.denominator >= (total - shared) * t.numerator]
-
-
-def _tile_pairs(pdf: pd.DataFrame, t: Fraction, forest: bool) -> pd.DataFrame:
-    """Pairs of one tile that may link: a spanning forest, or all between different components."""
-    doc, comp, size = (pdf[c].to_numpy() for c in ("doc_id", "component", "n"))
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
-    if len(doc) > 1 and (comp != comp[0]).any():
-        bits = np.frombuffer(b"".join(pdf["bits"]), np.uint64).reshape(len(doc), -1)
-        if forest:
-            left, queue = np.arange(len(doc)), []
-            while len(left) or queue:
-                if not queue:
-                    queue, left = [left[0]], left[1:]
-                one = queue.pop()
-                if len(left):
-                    found = _near(bits, size, one, left, t)
-                    pairs.append((np.full(len(found), doc[one]), doc[found]))
-                    queue.extend(found)
-                    left = np.setdiff1d(left, found, assume_unique=True)
-        else:
-            names, code, counts = np.unique(comp, return_inverse=True, return_counts=True)
-            rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable")[code]
-            for one in np.flatnonzero(rank < len(names) - 1):  # members of all but the largest component
-                found = _near(bits, size, one, np.flatnonzero(rank > rank[one]), t)
-                pairs.append((np.full(len(found), doc[one]), doc[found]))
-    a = np.concatenate([p[0] for p in pairs] or [np.zeros(0, np.int64)])
-    b = np.concatenate([p[1] for p in pairs] or [np.zeros(0, np.int64)])
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def _links(tiles: DataFrame, sets: DataFrame, component: DataFrame, t: Fraction, forest: bool) -> DataFrame:
-    """Verified links that one sweep over the tiles finds."""
-    rows = tiles.join(component, "doc_id").join(sets.select("doc_id", "n", "bits"), "doc_id")
-
-    def sweep(tile: pd.DataFrame) -> pd.DataFrame:
-        return _tile_pairs(tile, t, forest)
-
-    pairs = rows.groupBy("tile", "lo", "hi").applyInPandas(sweep, "a long, b long").distinct()
-    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("grams").alias(f"{side}_grams"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    return pairs.join(of("a"), "a").join(of("b"), "b") \
-        .select("a", "b", common.alias("common"), (F.size("a_grams") + F.size("b_grams")).alias("total")) \
-        .where(F.col("common") * t.denominator >= (F.col("total") - F.col("common")) * t.numerator) \
-        .select("a", "b")
+    return shared * t.denominator >= (total - shared) * t.numerator
+
+
+def _tile_pairs(comp: np.ndarray, size: np.ndarray, bits: np.ndarray, t: Fraction, forest: bool):
+    """Pairs of one tile between different components: enough to join it up, or all that may link."""
+    if forest:
+        left, queue = np.arange(len(comp)), []
+        while len(left) or queue:
+            if not queue:
+                queue, left = [left[0]], left[1:]
+            one = queue.pop()
+            if len(left):
+                own = comp[left] == comp[one]
+                near = ~own & _room(bits, size, one, left, t)
+                yield np.full(near.sum(), one), left[near]
+                queue.extend(left[near | own])
+                left = left[~(near | own)]
+        return
+    names, code, counts = np.unique(comp, return_inverse=True, return_counts=True)
+    rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable")[code]
+    for one in np.flatnonzero(rank < len(names) - 1):  # members of all but the largest component
+        others = np.flatnonzero(rank > rank[one])
+        near = others[_room(bits, size, one, others, t)]
+        yield np.full(len(near), one), near
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], t: Fraction, forest: bool) -> Iterator[pa.RecordBatch]:
+    """Compares the sets of each tile by their bitmaps."""
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    tile, lo, hi, doc, comp, size = (table.column(c).to_numpy() for c in ("tile", "lo", "hi", "doc_id", "component", "n"))
+    maps = table.column("bits").to_pylist()
+    order = np.lexsort((doc, hi, lo, tile))
+    key = np.stack([tile, lo, hi], 1)[order]
+    begins = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
+    pairs = [np.zeros((0, 2), np.int64)]
+    for rows in np.split(order, begins):
+        if len(rows) > 1:
+            bits = _same_width([maps[i] for i in rows])
+            pairs += [doc[rows[np.stack(p, 1)]] for p in _tile_pairs(comp[rows], size[rows], bits, t, forest)]
+    distinct = np.unique(np.sort(np.concatenate(pairs), 1), axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array(distinct[:, 0]), pa.array(distinct[:, 1])], ["a", "b"])
+
+
+def _verified(batches: Iterator[pa.RecordBatch], length: int, t: Fraction) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sorted n-gram arrays overlap enough."""
+    for batch in text_slices(batches, "a_packed", SLICE_BYTES // 8):
+        sides = []
+        for side in ("a_packed", "b_packed"):
+            grams, owner = shingle_sets(unpacked(batch.column(side)), length)
+            sides.append(np.split(grams, np.searchsorted(owner, np.arange(1, batch.num_rows))))
+        linked = []
+        for one, other in zip(*sides):
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            linked.append(shared * t.denominator >= (len(one) + len(other) - shared) * t.numerator)
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, length: int, t: Fraction) -> DataFrame:
+    """Those of the proposed pairs that link."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("packed").alias(f"{name}_packed"))
+    return stored(stored(pairs, "set-pairs").join(side("a"), "a").join(side("b"), "b")
+                  .mapInArrow(partial(_verified, length=length, t=t), "a long, b long"), "set-links")
+
+
+def _earliest_partners(tiles: DataFrame) -> DataFrame:
+    """Each set with the smallest one that it shares a tile with."""
+    first = tiles.groupBy("tile").agg(F.min("doc_id").alias("a"))
+    return tiles.join(first, "tile").where("a < doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
+
+
+def _proposed(tiles: DataFrame, sets: DataFrame, links: DataFrame, t: Fraction, forest: bool) -> DataFrame:
+    """Pairs from the tiles that still hold different components."""
+    found = _components(links)
+    placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    rows = placed.join(mixed.select("tile"), "tile").join(sets.select("doc_id", "n", "bits"), "doc_id")
+    return rows.repartition("tile", "lo", "hi").mapInArrow(partial(_sweep, t=t, forest=forest), "a long, b long").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -218,14 +271,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8) ->
     if not Fraction(4, 5) <= t < 1:
         raise ValueError("threshold must be at least 0.8 and below 1")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(texts.mapInArrow(partial(_signatures, length=length, t=t),
-                                     "doc_id long, n long, id1 long, id2 long, keys array<long>"), "set-signatures")
+    signed = stored(texts.mapInArrow(partial(_identities, length=length), "doc_id long, n long, id1 long, id2 long"),
+                    "set-identities")
     known = signed.where("n > 0 and doc_id is not null")
     same = known.groupBy("n", "id1", "id2").agg(F.min("doc_id").alias("first"))
     copies = stored(known.select("doc_id", "n", "id1", "id2").join(same, ["n", "id1", "id2"])
                     .select("doc_id", "n", "first"), "equal-sets")
 
-    keyed = known.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
+    named = texts.where("doc_id is not null")
+    keyed = named.mapInArrow(partial(_keys, length=length, t=t), "key long, doc_id long").repartition("key")
     shared = stored(keyed.mapInArrow(_shared_keys, "tile long, doc_id long"), "shared-parts")
     firsts = copies.where("doc_id = first").select("doc_id", "n")
     members = shared.distinct().join(copies.select("doc_id", "first"), "doc_id") \
@@ -238,15 +292,14 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8) ->
                    .select("tile", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"), "doc_id"),
                    "set-tiles")
     wanted = tiles.select("doc_id").distinct()
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(
-        partial(_bitmaps, length=length), "doc_id long, bits binary, grams array<long>").join(firsts, "doc_id"), "candidate-sets")
-
-    alone = wanted.select("doc_id", F.col("doc_id").alias("component"))
-    links = stored(_links(tiles, sets, alone, t, forest=True), "set-links")
-    found = _components(links)
-    joined = wanted.join(found, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = stored(_links(tiles, sets, joined, t, forest=False), "set-links")
-    final = _components(links.union(more)).withColumnRenamed("doc_id", "first")
+    packed = named.mapInArrow(packed_texts, "doc_id long, packed binary").join(wanted.join(firsts, "doc_id"), "doc_id")
+    bitmaps = packed.mapInArrow(partial(_bitmaps, length=length), "doc_id long, n long, bits binary, packed binary")
+    sets = stored(bitmaps, "candidate-sets")
+
+    links = _links(_earliest_partners(tiles), sets, length, t)
+    for forest in (True, False):
+        links = links.union(_links(_proposed(tiles, sets, links, t, forest), sets, length, t))
+    final = _components(links).withColumnRenamed("doc_id", "first")
     placed = copies.join(final, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     return signed.select("doc_id", "n").join(placed, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

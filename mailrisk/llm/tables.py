@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from mailrisk.session import new_output_dir
@@ -30,7 +32,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = text_bytes(batch.column(column))[1][1:]
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             begun = int(ends[at - 1]) if at else 0
@@ -56,3 +58,16 @@ def ragged(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Arr
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, packed)`` with compressed texts, for cheaper shuffles."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in text_slices(batches):
+        packed = [packer.compress((t or "").encode()) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
+def unpacked(column: pa.Array) -> pa.Array:
+    unpacker = zstandard.ZstdDecompressor()
+    return pa.array([unpacker.decompress(x).decode() for x in column.to_pylist()], pa.string())
