@@ -31,13 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm.tables import ragged, stored, text_bytes, text_slices
+from mailrisk.llm.tables import SLICE_BYTES, packed_texts, ragged, stored, text_bytes, text_slices, unpacked
 from mailrisk.llm.words import SPACED, mix, window_hashes, window_starts, word_hashes, word_spans
 from mailrisk.sources.tables import read_table
 
 WINDOW = 13
 _ANCHOR = 5
-_SHARD_BYTES = 1 << 19  # text whose passages one automaton holds
+_SHARD_BYTES = 1 << 18  # compressed text whose passages one automaton holds
 
 
 def _passages(texts: pa.Array):
@@ -97,8 +97,8 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _candidate_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages around shared anchors; ``earlier`` names a smaller document of the slice that has it too."""
-    for batch in text_slices(batches):
-        words, row, at, anchor = _passages(batch.column("text"))
+    for batch in text_slices(batches, "packed", SLICE_BYTES // 4):
+        words, row, at, anchor = _passages(unpacked(batch.column("packed")))
         shared = batch.column("anchors").flatten().to_numpy().view(np.uint64)
         kept = np.isin(anchor, shared)
         at = at[kept]
@@ -135,8 +135,9 @@ def _as_characters(words: np.ndarray) -> str:
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removes every occurrence of the shard's confirmed passages."""
-    for batch in text_slices(batches, limit=_SHARD_BYTES):
-        words, row, _, _ = _passages(batch.column("text"))
+    for batch in text_slices(batches, "packed", _SHARD_BYTES):
+        texts = unpacked(batch.column("packed"))
+        words, row, _, _ = _passages(texts)
         first = np.searchsorted(row, np.arange(batch.num_rows + 1))
         coded = _as_characters(words)
         automaton = ahocorasick.Automaton()
@@ -146,7 +147,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 automaton.add_word(phrase, min(x["earlier"], automaton.get(phrase, x["earlier"])))
         automaton.make_automaton()
         removed, digests = [], []
-        for i, (doc, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
+        for i, (doc, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts.to_pylist())):
             own, gone = text.encode().split(), np.zeros(first[i + 1] - first[i] + 1, np.int64)
             for last, earlier in automaton.iter(coded[first[i]:first[i + 1]]):
                 if earlier < doc:
@@ -173,14 +174,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first_of = known.select("doc_id", "digest").join(equal, "digest").select("doc_id", "first").distinct()
     candidates = anchors.join(first_of, "doc_id").groupBy(F.col("first").alias("doc_id")) \
         .agg(F.collect_set("anchor").alias("anchors"))
-    read = stored(texts.join(candidates, "doc_id").dropDuplicates(["doc_id"]), "passage-candidates")
+    packed = texts.where("doc_id is not null").mapInArrow(packed_texts, "doc_id long, packed binary")
+    read = stored(packed.join(candidates, "doc_id").dropDuplicates(["doc_id"]), "passage-candidates")
     passages = stored(read.mapInArrow(_candidate_passages, "passage long, doc_id long, place long, earlier long"),
                       "candidate-passages")
     far = passages.where("earlier is null").select("passage", "doc_id", "place").repartition("passage") \
         .mapInArrow(_settled, "doc_id long, place long, earlier long")
     near = passages.where("earlier is not null").select("doc_id", "place", "earlier")
     found = near.union(far).groupBy("doc_id").agg(F.collect_list(F.struct("place", "earlier")).alias("found"))
-    located = read.select("doc_id", "text").join(found, "doc_id") \
+    located = read.select("doc_id", "packed").join(found, "doc_id") \
         .mapInArrow(_locate, "doc_id long, n_removed long, kept_sha256 string")
 
     copied = (F.col("doc_id") > F.col("first")) & (F.col("n_words") >= WINDOW)
