@@ -158,7 +158,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(files: DataFrame) -> DataFrame:
     """Per document: its place among all ids, the number of its ids and their checksum, as read."""
     earlier = F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return files.select("part", "file", earlier.alias("before")).repartition("part") \
+    return files.select("part", "file", earlier.alias("before")).repartition(max(1, files.count()), "part") \
         .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -8,6 +8,7 @@ hash, which makes long corpora several times cheaper than encoding every text.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from mailrisk.llm.tables import text_bytes
 from mailrisk.llm.words import SPACED, word_hashes, word_spans
 
 END_ID = 1
-KNOWN_WORDS = 400_000  # that one worker keeps
+KNOWN_WORDS = 1_000_000  # that one worker keeps
 _workers: dict[int, "WordEncoder"] = {}
 
 
@@ -58,7 +59,7 @@ class WordEncoder:
         total, known = int(counts.sum()), len(self.number)
         if self.used + total > len(self.ids):
             self.ids = np.append(self.ids, np.zeros(max(total, len(self.ids)), np.uint32))
-        self.ids[self.used:self.used + total] = np.fromiter((x for ids in found for x in ids), np.uint32, total)
+        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
         self.starts[known:known + len(found)] = self.used + np.cumsum(counts) - counts
         self.counts[known:known + len(found)] = counts
         self.used += total
@@ -68,9 +69,11 @@ class WordEncoder:
         """All ids, each text's followed by the end id, and the number of ids of each text."""
         data, offsets = text_bytes(texts)
         start, end, row = word_spans(data, offsets, SPACED)
-        # A final comma or full stop after an ASCII letter is a token of its own.
-        last, before = data[end - 1], data[np.maximum(end - 2, 0)] | 32
-        ends = np.flatnonzero((end - start > 1) & ((last == 44) | (last == 46)) & (before >= 97) & (before <= 122))
+        # A final comma or full stop after an ASCII or Latin-1 letter is a token of its own.
+        last, before, lead = data[end - 1], data[np.maximum(end - 2, 0)], data[np.maximum(end - 3, 0)]
+        latin = (lead == 0xC3) & (before != 0x97) & (before != 0xB7) & (end - start > 2)
+        letter = ((before | 32) >= 97) & ((before | 32) <= 122) | latin
+        ends = np.flatnonzero((end - start > 1) & ((last == 44) | (last == 46)) & letter)
         marks = end[ends]
         end[ends] -= 1
         start, end, row = np.insert(start, ends + 1, marks - 1), np.insert(end, ends + 1, marks), np.insert(row, ends + 1, row[ends])
