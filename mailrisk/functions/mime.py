@@ -13,7 +13,10 @@ partitioned and scheduled by Spark.
 from __future__ import annotations
 
 import email
+import email.parser
+import hashlib
 import io
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,7 +28,8 @@ PART_TYPE = pa.struct([
     ("filename", pa.string()),
     ("size", pa.int64()),
     ("text", pa.string()),
-    ("payload", pa.binary()),
+    ("md5", pa.string()),
+    ("sha256", pa.string()),
     ("hrefs", pa.list_(pa.string())),
     ("html_tags", pa.list_(pa.string())),
     ("html_attrs", pa.list_(pa.string())),
@@ -45,12 +49,15 @@ DECODED_DDL = (
     "header_list array<struct<name:string,value:string>>, "
     "is_multipart boolean, "
     "parts array<struct<content_type:string,filename:string,size:bigint,text:string,"
-    "payload:binary,hrefs:array<string>,html_tags:array<string>,"
+    "md5:string,sha256:string,hrefs:array<string>,html_tags:array<string>,"
     "html_attrs:array<string>,html_links:array<string>>>"
 )
 
-# Rows per output batch: bodies can be large, so keep Arrow batches small.
+# An output batch ends after so many rows, or sooner once the raw messages in it reach so many bytes.
 OUTPUT_ROWS = 256
+OUTPUT_BYTES = 64 << 20
+
+_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 class _Tokens(HTMLParser):
@@ -90,6 +97,11 @@ def html_tokens(html: str) -> tuple[list[str], list[str], list[str]]:
     return list(parser.tags), list(parser.attrs), parser.links
 
 
+def _storable(text: str | None) -> str | None:
+    """``text`` with lone surrogates, which UTF-8 cannot hold, replaced."""
+    return text if text is None or text.isascii() else _SURROGATE.sub("\ufffd", text)
+
+
 def _leaf(part, multipart: bool) -> dict | None:
     """One non-empty, transfer-decoded leaf part, or None."""
     try:
@@ -110,11 +122,12 @@ def _leaf(part, multipart: bool) -> dict | None:
         hrefs = [h for h in hrefs if h]
         tags, attrs, links = html_tokens(text.lower())
     return {
-        "content_type": content_type,
-        "filename": filename,
+        "content_type": _storable(content_type),
+        "filename": _storable(filename),
         "size": len(payload),
         "text": text,
-        "payload": payload if filename else None,
+        "md5": hashlib.md5(payload).hexdigest() if filename else None,
+        "sha256": hashlib.sha256(payload).hexdigest() if filename else None,
         "hrefs": hrefs,
         "html_tags": tags,
         "html_attrs": attrs,
@@ -122,11 +135,23 @@ def _leaf(part, multipart: bool) -> dict | None:
     }
 
 
+def _parsed(content: bytes):
+    """The message's part tree, or its headers over one plain body if parts nest too deep to parse."""
+    try:
+        return email.message_from_binary_file(io.BytesIO(content))
+    except RecursionError:
+        return email.parser.BytesParser().parse(io.BytesIO(content), headersonly=True)
+
+
 def decode_message(content: bytes) -> dict:
-    """Decode one message; line endings are normalised to LF by the binary-file parser."""
+    """Decode one message; line endings are normalised to LF by the binary-file parser.
+
+    Whatever can be recovered is returned, so no message escapes scoring: a body
+    that cannot be taken apart is read as a single part.
+    """
     try:
-        msg = email.message_from_binary_file(io.BytesIO(content))
-        headers = [{"name": k.lower(), "value": str(v)} for k, v in msg.items()]
+        msg = _parsed(content)
+        headers = [{"name": _storable(k.lower()), "value": _storable(str(v))} for k, v in msg.items()]
         multipart = msg.is_multipart()
         if multipart:
             parts = [p for p in (_leaf(x, True) for x in msg.walk()) if p is not None]
@@ -136,10 +161,23 @@ def decode_message(content: bytes) -> dict:
         return {"decode_error": None, "header_list": headers, "is_multipart": multipart,
                 "parts": parts}
     except Exception as exc:
-        return {"decode_error": f"{type(exc).__name__}: {exc}" or "unreadable",
+        return {"decode_error": _storable(f"{type(exc).__name__}: {exc}"),
                 "header_list": [], "is_multipart": False, "parts": []}
 
 
+def _chunks(batch: pa.RecordBatch, content_column: str):
+    """Slices of ``batch`` within the limits of an output batch; a larger message stands alone."""
+    start = held = 0
+    for i, content in enumerate(batch.column(content_column)):
+        size = content.as_buffer().size if content.is_valid else 0
+        if i > start and (i - start == OUTPUT_ROWS or held + size > OUTPUT_BYTES):
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    if batch.num_rows > start:
+        yield batch.slice(start)
+
+
 def decode_batches(batches, content_column: str = "content", keep: tuple[str, ...] | None = None):
     """``mapInArrow`` body: replaces the content column with the decoded columns.
 
@@ -147,8 +185,7 @@ def decode_batches(batches, content_column: str = "content", keep: tuple[str, ..
     """
     for batch in batches:
         names = [n for n in batch.schema.names if n != content_column] if keep is None else list(keep)
-        for start in range(0, batch.num_rows, OUTPUT_ROWS):
-            chunk = batch.slice(start, OUTPUT_ROWS)
+        for chunk in _chunks(batch, content_column):
             decoded = [decode_message(c) if c is not None else
                        {"decode_error": "content is null", "header_list": [],
                         "is_multipart": False, "parts": []}

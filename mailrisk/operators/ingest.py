@@ -48,28 +48,6 @@ def distinct_messages(df: DataFrame, key: str = "message_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-# Inputs up to this size are spread over all cores before decoding.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def spread_small_input(raw: DataFrame) -> DataFrame:
-    """Spreads a small batch input over every core before the per-message Python step.
-
-    Large inputs get their parallelism from file splits, and their bytes are never
-    shuffled. A small table may sit in one Parquet row group, hence one task;
-    decoding costs far more per row than moving the row, so a round-robin
-    repartition pays off there. The size is taken from the file listing.
-    """
-    if raw.isStreaming:
-        return raw
-    spark = raw.sparkSession
-    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = spark.sparkContext.defaultParallelism
-    if size <= SMALL_INPUT_BYTES and cores > 1:
-        return raw.repartition(cores)
-    return raw
-
-
 def readable(raw: DataFrame) -> DataFrame:
     """Rows that carry content. Empty and junk content are readable and get scored."""
     return raw.where(F.col("content").isNotNull())
@@ -148,8 +126,8 @@ def attachment_list(parts: Column, multipart: Column) -> Column:
             p["filename"].alias("filename"),
             ext.alias("extension"),
             p["size"].alias("size"),
-            F.md5(p["payload"]).alias("md5"),
-            F.sha2(p["payload"], 256).alias("sha256"),
+            p["md5"].alias("md5"),
+            p["sha256"].alias("sha256"),
             F.array_contains(dangerous, ext).alias("is_dangerous"),
         )
 
@@ -199,9 +177,14 @@ def messages(decoded: DataFrame) -> DataFrame:
     return decoded.select(*keep, *derived).withColumns(domains)
 
 
-def ingest(raw: DataFrame) -> DataFrame:
-    """Readable raw rows to parsed messages (before collapsing replays)."""
-    return messages(decode(spread_small_input(readable(raw))))
+def ingest(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Readable raw rows to parsed messages (before collapsing replays).
+
+    ``partitions`` deals the rows out anew before decoding, for a table that lies
+    in fewer row groups than there are cores. By default raw bytes are not moved.
+    """
+    rows = readable(raw)
+    return messages(decode(rows if partitions is None else rows.repartition(partitions)))
 
 
 def rejects(raw: DataFrame) -> DataFrame:

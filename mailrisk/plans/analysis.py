@@ -33,7 +33,7 @@ def scored_messages(messages: DataFrame, cfg: DetectionConfig = config.DEFAULT_C
 
 def analyses(raw: DataFrame, cfg: DetectionConfig = config.DEFAULT_CONFIG) -> DataFrame:
     """One analysis row per readable message id."""
-    scored = scored_messages(ingest.ingest(raw), cfg).where(F.col("error").isNull())
+    scored = scored_messages(ingest.ingest(raw), cfg)
     keep = [c for c in ANALYSIS_COLUMNS if c in scored.columns]
     return ingest.distinct_messages(scored.select(*keep))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from mailrisk import config
 from mailrisk.functions import columns as C
 from mailrisk.operators import ingest
-from mailrisk.plans.analysis import corpus_analyses
+from mailrisk.plans.analysis import corpus_analyses, corpus_inputs, scored_messages
 from mailrisk.session import checkpointed
-from mailrisk.sources.rule_lists import list_values
+from mailrisk.sources.rule_lists import list_table
 from mailrisk.sources.tables import read_table
 
 HIGH = config.HIGH_RISK_SCORE
@@ -164,25 +164,22 @@ def exact_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select("content_sha256", "copies", "message_ids", "mailboxes")
 
 
-def lookalike_join(authorities: DataFrame, brands: list[str] | tuple[str, ...]) -> DataFrame:
-    """(authority, messages) rows matched to brands at edit distance 1 or 2.
+def lookalike_join(authorities: DataFrame, brands: DataFrame) -> DataFrame:
+    """(authority, messages) rows matched to brands (``value``) at edit distance 1 or 2.
 
     Strings within two edits differ in length by at most two, so the join is an
-    equi-join on length against the brand list expanded over lengths -2..+2. The
-    brand list is configuration whose size was checked when it was loaded, so it
-    is broadcast; authorities are never shuffled for the join.
+    equi-join on length against the brands expanded over lengths -2..+2.
     """
-    spark = authorities.sparkSession
-    rows = [(b, len(b) + d) for b in dict.fromkeys(brands) for d in range(-2, 3)]
-    brand_df = spark.createDataFrame(rows, "brand string, length int")
-    joined = authorities.withColumn("length", F.length("authority")).join(F.broadcast(brand_df), "length")
+    near = F.explode(F.sequence(F.length("value") - 2, F.length("value") + 2))
+    lengths = brands.select(F.col("value").alias("brand"), near.alias("length"))
+    joined = authorities.withColumn("length", F.length("authority")).join(lengths, "length")
     dist = F.levenshtein("authority", "brand", 2)
     return joined.where(dist.between(1, 2)).select("authority", "brand", dist.alias("distance"), "messages")
 
 
 def lookalike_authority_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct URL authority against the configured brand list, at one or two edits."""
-    brands = list_values(read_table(spark, data_dir, "rule_lists"), "brands")
+    brands = list_table(read_table(spark, data_dir, "rule_lists"), "brands")
     a = corpus_analyses(spark, data_dir).select("message_id", F.explode("authorities").alias("authority"))
     per_authority = a.groupBy("authority").agg(F.count_distinct("message_id").alias("messages"))
     return lookalike_join(per_authority, brands)
@@ -272,14 +269,34 @@ def spf_result_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_domain_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages whose sender domain is on the configured suspicious-domain list."""
-    listed = [v.lower() for v in list_values(read_table(spark, data_dir, "rule_lists"), "suspicious_domains")]
+    listed = list_table(read_table(spark, data_dir, "rule_lists"), "suspicious_domains")
     a = corpus_analyses(spark, data_dir)
-    if not listed:
-        return a.select("message_id", "sender_domain", "score", "risk_level").limit(0)
-    return a.where(F.lower("sender_domain").isin(*listed)).select(
+    return a.join(listed, F.lower("sender_domain") == F.col("value"), "left_semi").select(
         "message_id", "sender_domain", "score", "risk_level")
 
 
+def _bare_domain(domain):
+    """Lower-cased, up to the first space, bracket, comma or other end of an address."""
+    return F.lower(F.regexp_extract(domain, r"^[^ \t\r\n>(,;]*", 0))
+
+
+def reply_to_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that ask for replies at another domain than the sender's.
+
+    ``group_messages`` counts such messages of the same mailbox and sender domain.
+    """
+    raw, cfg = corpus_inputs(spark, data_dir)
+    reply_to = C.sender_domain(C.or_na(C.first_header(F.col("header_list"), "reply-to")))
+    m = scored_messages(ingest.ingest(raw), cfg).withColumn("reply_to_domain", _bare_domain(reply_to))
+    m = m.where((F.col("reply_to_domain") != "") & (_bare_domain(F.col("sender_domain")) != "")
+                & (F.col("reply_to_domain") != _bare_domain(F.col("sender_domain"))))
+    m = ingest.distinct_messages(m.select("message_id", "mailbox", "sender_domain", "reply_to_domain", "score", "risk_level"))
+    groups = m.groupBy(F.col("mailbox").alias("box"), F.col("sender_domain").alias("sender")).agg(
+        F.count(F.lit(1)).alias("group_messages"))
+    same = F.col("mailbox").eqNullSafe(F.col("box")) & (F.col("sender_domain") == F.col("sender"))
+    return m.join(groups, same).drop("box", "sender")
+
+
 def url_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per URL of each scored message, with position, authority and score."""
     a = corpus_analyses(spark, data_dir).select(

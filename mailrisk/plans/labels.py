@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailrisk import config
 from mailrisk.plans.analysis import corpus_analyses
 from mailrisk.sources.tables import read_table
 
 
 def normalised_label(col: str = "label"):
-    return F.lower(F.trim(F.col(col)))
+    """Lower-cased, without outer white space of any kind."""
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
@@ -61,6 +63,8 @@ def rule_precision_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((~fired & phish).cast("long")).alias("fn"),
         F.sum((~fired & ~phish).cast("long")).alias("tn"),
     )
+    catalog = spark.createDataFrame([(i, name) for i, name in enumerate(config.RULE_NAMES, 1)], "rule_no int, name string")
+    agg = catalog.join(agg, ["rule_no", "name"], "left").fillna(0, ["tp", "fp", "fn", "tn"])
     return agg.select("rule_no", "name", "tp", "fp", "fn", "tn",
                       _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                       _ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
@@ -100,12 +104,12 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating the current label of each message.
-CURRENT_LABELS_SQL = """
+CURRENT_LABELS_SQL = r"""
 SELECT message_id, label, analyst, labeled_at, labels FROM (
-  SELECT message_id, lower(trim(label)) AS label, analyst, labeled_at,
+  SELECT message_id, lower(trim(label, E' \t\n\r\x0b\f')) AS label, analyst, labeled_at,
          count(*) OVER (PARTITION BY message_id) AS labels,
          row_number() OVER (PARTITION BY message_id
-                            ORDER BY labeled_at DESC, (lower(trim(label)) = 'phish') DESC, analyst) AS rn
+                            ORDER BY labeled_at DESC, (lower(trim(label, E' \t\n\r\x0b\f')) = 'phish') DESC, analyst) AS rn
   FROM analyst_labels)
 WHERE rn = 1
 """

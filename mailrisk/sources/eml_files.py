@@ -1,12 +1,16 @@
 """Message files on disk: a folder tree of ``*.eml`` files, or one named file.
 
 Listing and reading are Spark's ``binaryFile`` source: the listing is distributed,
-the name filter is applied while listing, and unreadable files are skipped so the
-batch carries on. Spark also skips hidden names (``_x``, ``.x``) and empty files.
+and the name filter is applied while listing. The source leaves out empty and
+unreadable files, so the listing is joined to what was read: each listed file has
+a row, with empty content if there was nothing to read. Hidden names (``_x``,
+``.x``) are not listed.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,10 @@ def scan_eml(spark: SparkSession, root: str, single_file: bool = False) -> DataF
         files = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.eml").load(root)
         prefix = _qualified(spark, root)
     rel = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    local = lambda path: F.regexp_replace(path, "^file:/+", "file:/")  # the listing and the rows write it differently
+    listed = spark.createDataFrame([(unquote(f),) for f in files.inputFiles()], "path string").select(local("path").alias("path"))
+    files = listed.join(files.withColumn("path", local("path")), "path", "left").select(
+        "path", F.coalesce("length", F.lit(0)).alias("length"), F.coalesce("content", F.lit(b"")).alias("content"))
     return files.select(
         rel.alias("file_path"), F.substring_index("path", "/", -1).alias("file_name"),
         F.col("length"), F.col("content"))

@@ -4,8 +4,8 @@ A list line is stripped of outer white space and lower-cased; blank lines and
 lines starting with '#' are dropped; repeats stay. ``pos`` is the rank of a kept
 line within its list. An empty keyword list falls back to the default keywords.
 
-Lists are configuration of bounded size. :func:`list_values` brings one list to
-the driver (after checking its size) so rules can fold it into their plans.
+Lists that the scoring rules use are configuration. :func:`list_values` brings one list to
+the driver so rules can fold it into their plans.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from mailrisk import config
 # Outer white space as Python's str.strip() sees it.
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
-# Largest list brought to the driver to be folded into a plan.
-MAX_LIST_ENTRIES = 10_000
-
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """(list_name, line_no, line) rows to (list_name, pos, value), without the keyword fallback."""
@@ -66,8 +63,16 @@ def read_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def list_table(lines: DataFrame, name: str) -> DataFrame:
+    """Distinct cleaned entries of one list as a column ``value``."""
+    return clean_lines(lines.where(F.col("list_name") == name)).select("value").distinct()
+
+
 def list_values(lines: DataFrame, name: str) -> tuple[str, ...]:
-    """Cleaned entries of one list in line order, brought to the driver after a size check.
+    """Cleaned entries of one list in line order, brought to the driver.
+
+    For lists that are part of the scoring configuration. Jobs that only look
+    values up join :func:`list_table` instead, whatever its length.
 
     The keyword list falls back to the default keywords when it has no entries.
     """
@@ -75,9 +80,7 @@ def list_values(lines: DataFrame, name: str) -> tuple[str, ...]:
             .dropDuplicates(["list_name", "line_no"])
             .select("line_no", F.lower(F.regexp_replace("line", _OUTER_SPACE, "")).alias("value"))
             .where((F.col("value") != "") & ~F.startswith("value", F.lit("#")))
-            .orderBy("line_no").select("value").limit(MAX_LIST_ENTRIES + 1).collect())
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"rule list {name!r} has more than {MAX_LIST_ENTRIES} entries")
+            .orderBy("line_no").select("value").collect())
     values = tuple(r.value for r in rows)
     if not values and name == "keywords":
         return config.DEFAULT_KEYWORDS

@@ -49,7 +49,7 @@ def run_available(query: StreamingQuery) -> None:
 
 def _scored(stream: DataFrame, cfg: DetectionConfig) -> DataFrame:
     msgs = ingest.ingest(stream)
-    return scored_messages(msgs, cfg).where(F.col("error").isNull()).select(
+    return scored_messages(msgs, cfg).select(
         "message_id", "file_name", "mailbox", "received_at", "ingested_at", "score", "risk_level",
         F.transform("triggered_rules", lambda r: r["name"]).alias("fired"), "sender_domain")
 
