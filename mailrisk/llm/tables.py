@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from mailrisk.session import new_output_dir
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE_BYTES = 2 << 20  # text that one vectorised step holds at a time
 
 
@@ -19,11 +20,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet below the session's shared folder, and read again.
 
     Later steps read the files, so losing an executor repeats single tasks and
-    never the plan that made the table.
+    never the plan that made the table. The shuffle files of that plan are
+    deleted as soon as the table is complete.
     """
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_output_dir(spark, job)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -46,24 +46,24 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.starts, self.counts = np.zeros(KNOWN_WORDS, np.int64), np.zeros(KNOWN_WORDS, np.int64)
-        self.ids, self.used = np.zeros(4 * KNOWN_WORDS, np.uint32), 0
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        if len(self.number) + len(words) > len(self.starts):
-            room = np.zeros(max(len(self.starts), len(words)), np.int64)
-            self.starts, self.counts = np.append(self.starts, room), np.append(self.counts, room)
+        # Hashes in sorted order with the words' numbers; by number, where a word's ids start and how many there are.
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        return self.hashes[place] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        total, known = int(counts.sum()), len(self.number)
-        if self.used + total > len(self.ids):
-            self.ids = np.append(self.ids, np.zeros(max(total, len(self.ids)), np.uint32))
-        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
-        self.starts[known:known + len(found)] = self.used + np.cumsum(counts) - counts
-        self.counts[known:known + len(found)] = counts
-        self.used += total
-        self.number.update(zip(hashes, range(known, known + len(found))))
+        counts = np.fromiter(map(len, found), np.int32, len(found))
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.hashes, hashes[order])
+        self.numbers = np.insert(self.numbers, place, (len(self.starts) + order).astype(np.int32))
+        self.hashes = np.insert(self.hashes, place, hashes[order])
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts, dtype=np.int64) - counts)
+        self.counts = np.append(self.counts, counts)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and the number of ids of each text."""
@@ -84,17 +84,15 @@ class WordEncoder:
         hashes[exact] = ~word_hashes(data, start[exact], end[exact], lower=False)
 
         code, distinct = pd.factorize(hashes)
-        keys = distinct.tolist()
-        if len(self.number) > KNOWN_WORDS:
+        if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        missing = [i for i, h in enumerate(keys) if h not in self.number]
-        if missing:
-            first = np.empty(len(keys), np.int64)
+        missing = np.flatnonzero(self._missing(distinct))
+        if len(missing):
+            first = np.empty(len(distinct), np.int64)
             first[code[::-1]] = np.arange(len(code))[::-1]
             raw = data.tobytes()
-            self._learn([keys[i] for i in missing],
-                        [raw[start[k]:end[k]].decode() for k in first[missing]])
-        number = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(keys))[code]
+            self._learn(distinct[missing], [raw[start[k]:end[k]].decode() for k in first[missing]])
+        number = self.numbers[np.searchsorted(self.hashes, distinct)][code]
         count = self.counts[number]
         ends = np.cumsum(count)
         flat = self.ids[np.arange(count.sum()) + np.repeat(self.starts[number] - ends + count, count)]
