@@ -164,9 +164,12 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa
 
 def training_sample(labelled: DataFrame, size: int = TRAINING_DOCS) -> DataFrame:
     """About ``size`` documents of each language at most, the same ones each time."""
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per language
+    if not counts:
+        return labelled.select("text", "lang")
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, size / r.n)])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return labelled.join(counts, "lang").where(draw * F.col("n") < size).select("text", "lang")
+    return labelled.where(draw < share[F.col("lang")]).select("text", "lang")
 
 
 def identify(docs: DataFrame, tokenizer: str, held_out: Column) -> DataFrame:
