@@ -55,7 +55,9 @@ class WordEncoder:
         return self.hashes[place] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        # In small lots: the library's result for a word is far larger than its ids.
+        found = [e.ids for at in range(0, len(words), 4096)
+                 for e in self.tokenizer.encode_batch(words[at:at + 4096], add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int32, len(found))
         order = np.argsort(hashes)
         place = np.searchsorted(self.hashes, hashes[order])
