@@ -30,10 +30,11 @@ log = logging.getLogger(__name__)
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is its smallest node.
 
-    ``edges`` has columns ``node`` (bigint) and ``key`` (any type). Raises if
+    ``edges`` has columns ``node`` (bigint) and ``key`` (any type); repeated edges
+    change nothing. Raises if
     the labels have not settled after ``max_rounds`` rounds.
     """
-    e = checkpointed(edges.select("node", "key").dropDuplicates())
+    e = checkpointed(edges.select("node", "key"))
     labels = checkpointed(e.select("node").distinct().select("node", F.col("node").alias("label")))
     for round_no in range(1, max_rounds + 1):
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))

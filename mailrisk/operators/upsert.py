@@ -1,66 +1,43 @@
 """Keyed upserts into a Parquet table without a table format.
 
-The table is partitioned by a hash bucket of its key. A merge reads only the
-buckets its rows fall in, replaces matching keys, writes the merged buckets to
-a hidden staging folder and then swaps them in with a dynamic partition
-overwrite. Re-running a merge with the same rows leaves the table unchanged,
-so a retried batch is harmless.
+Each batch of changed rows goes to a folder of its own, ``batch=N``. Readers take
+the row of the highest batch for each key. A merge therefore costs what its own
+rows cost, whatever the table holds, and a repeated merge replaces only its own
+folder: a crash at any point loses nothing. ``compact`` writes the current rows
+to a new table when many batches have piled up.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that this process created itself in the same run."""
-    p, fs = _fs_path(spark, path)
-    fs.delete(p, True)
+def merge_batch(updates: DataFrame, table: str, batch: int) -> None:
+    """Stores ``updates``, which replace rows of lower batches with the same key.
 
+    Keys must be unique within ``updates``.
+    """
+    updates.write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
-def bucket_of(keys, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def read_keyed_table(spark: SparkSession, table: str, keys=("message_id",)) -> DataFrame:
+    """The latest row of each key (null keys match null keys)."""
+    stored = spark.read.parquet(table)
+    columns = [c for c in stored.columns if c != "batch"]
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return latest.select("row.*")
 
-def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, keys=("message_id",),
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upserts ``updates`` into ``table`` by ``keys`` (null keys match null keys)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    rows = updates.dropDuplicates(keys).withColumn("bucket", bucket_of(keys, buckets))
-    if rows.isEmpty():
-        return
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(table)
-        return
-    current = spark.read.parquet(table)
-    touched = rows.select("bucket").distinct()
-    incoming = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-    same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys])
-    kept = current.join(touched, "bucket", "left_semi").join(incoming, same, "left_anti")
-    merged = kept.unionByName(rows.select(*current.columns))
-    staging = f"{table}/_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-    remove_own_folder(spark, staging)
 
+def compact(spark: SparkSession, table: str, into: str, keys=("message_id",)) -> None:
+    """Writes the current rows of ``table`` to the new table ``into``, under the number of its last batch.
 
-def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+    Later batches can go on in ``into``. ``table`` is left as it is.
+    """
+    last = spark.read.parquet(table).agg(F.max("batch")).first()[0]
+    merge_batch(read_keyed_table(spark, table, keys), into, last or 0)

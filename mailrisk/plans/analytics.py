@@ -74,6 +74,28 @@ def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("messages") * F.col("n") / (F.col("fa") * F.col("fb"))).alias("lift"))
 
 
+def rule_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly fire rate of each rule and its change against the four calendar weeks before.
+
+    Weeks start on Monday, UTC. A week with messages has a row for every rule. The
+    earlier rate and the change are null when those four weeks hold no message.
+    """
+    day = C.utc_day(F.col("received_at"))
+    masks = corpus_analyses(spark, data_dir).groupBy(
+        F.date_sub(day, F.weekday(day)).alias("week"), _fired_mask().alias("m")).agg(F.count(F.lit(1)).alias("cnt"))
+    rules = masks.select("week", "m", "cnt", F.explode(F.sequence(F.lit(1), F.lit(len(config.RULE_NAMES)))).alias("rule_no"))
+    fired = F.col("m").bitwiseAND(F.pow(F.lit(2), F.col("rule_no") - 1).cast("int")) != 0
+    weekly = rules.groupBy("week", "rule_no").agg(
+        F.sum("cnt").alias("messages"), F.sum(F.when(fired, F.col("cnt")).otherwise(0)).alias("fired"))
+    before = Window.partitionBy("rule_no").orderBy(F.unix_date("week")).rangeBetween(-28, -1)
+    rate = F.col("fired") / F.col("messages")
+    rates = weekly.select("week", "rule_no", "messages", "fired", rate.alias("rate"),
+                          (F.sum("fired").over(before) / F.sum("messages").over(before)).alias("previous_rate"))
+    return rates.join(F.broadcast(rule_catalog(spark)), "rule_no").select(
+        "week", "rule_no", "name", "messages", "fired", "rate", "previous_rate",
+        (F.col("rate") - F.col("previous_rate")).alias("change"))
+
+
 def risk_by_sender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender domain (null for none): volume, score statistics, high-risk count, mailboxes."""
     return corpus_analyses(spark, data_dir).groupBy("sender_domain").agg(
@@ -204,15 +226,19 @@ def new_sender_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival, first message and first-day volume of each sender domain."""
     m = ingest.distinct_messages(ingest.ingest(read_table(spark, data_dir, "raw_mail")).select(
         "message_id", "sender_domain", "received_at")).where(F.col("sender_domain").isNotNull())
-    firsts = m.groupBy("sender_domain").agg(
+    arrivals = checkpointed(m.groupBy("sender_domain", "received_at").agg(
+        F.min("message_id").alias("message_id"), F.count(F.lit(1)).alias("messages")))
+    firsts = arrivals.groupBy("sender_domain").agg(
         F.min(F.struct("received_at", "message_id")).alias("f")).select(
         "sender_domain", F.col("f.received_at").alias("first_seen"), F.col("f.message_id").alias("first_message_id"))
-    # Joining back on the domain: adaptive execution splits a busy domain across tasks.
-    day = F.col("first_seen") + F.expr("INTERVAL 24 HOURS")
-    counted = m.join(firsts, "sender_domain").where(
-        (F.col("received_at") >= F.col("first_seen")) & (F.col("received_at") < day))
+    # The first 24 hours lie in two dates, so a busy domain joins those two dates only.
+    date = C.utc_day(F.col("first_seen"))
+    end = F.col("first_seen") + F.expr("INTERVAL 24 HOURS")
+    counted = arrivals.withColumn("date", C.utc_day(F.col("received_at"))).join(
+        firsts.withColumn("date", F.explode(F.array(date, F.date_add(date, 1)))), ["sender_domain", "date"]) \
+        .where(F.col("received_at") < end)
     return counted.groupBy("sender_domain", "first_seen", "first_message_id").agg(
-        F.count(F.lit(1)).alias("first_day_messages"))
+        F.sum("messages").alias("first_day_messages"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
@@ -237,13 +263,12 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "message_id",
         F.array_distinct(C.hits_of(F.col("lc_subject"), keywords)).alias("subject_hits"),
         F.array_distinct(C.hits_of(F.col("body_window"), keywords)).alias("body_hits")))
-    subject = hits.select(F.explode("subject_hits").alias("keyword")).groupBy("keyword") \
-        .agg(F.count(F.lit(1)).alias("subject_messages"))
-    body = hits.select(F.explode("body_hits").alias("keyword")).groupBy("keyword") \
-        .agg(F.count(F.lit(1)).alias("body_messages"))
+    in_any = F.explode(F.array_union("subject_hits", "body_hits")).alias("keyword")
+    counts = hits.select("subject_hits", "body_hits", in_any).groupBy("keyword").agg(
+        F.count_if(F.array_contains("subject_hits", F.col("keyword"))).alias("subject_messages"),
+        F.count_if(F.array_contains("body_hits", F.col("keyword"))).alias("body_messages"))
     kw = spark.createDataFrame([(k,) for k in keywords], "keyword string")
-    return (kw.join(subject, "keyword", "left").join(body, "keyword", "left")
-            .fillna(0, ["subject_messages", "body_messages"]))
+    return kw.join(counts, "keyword", "left").fillna(0, ["subject_messages", "body_messages"])
 
 
 def attachment_extension_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

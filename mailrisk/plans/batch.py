@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailrisk import config
 from mailrisk.config import DetectionConfig
 from mailrisk.operators import ingest
-from mailrisk.operators.upsert import merge_by_key, read_keyed_table
+from mailrisk.operators.upsert import merge_batch, read_keyed_table
 from mailrisk.plans.analysis import analyses, corpus_analyses, corpus_inputs, summary_view
 from mailrisk.session import new_output_dir
 from mailrisk.sources.tables import read_table
@@ -195,14 +195,12 @@ def upsert_analyses(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-0
             "message_id", "score", "risk_level", "triggered_rules_count",
             F.transform("triggered_rules", lambda r: r["name"]).alias("fired"))
 
-    merge_by_key(spark, table, batch(raw.where(F.col("ingested_at") < boundary)))
-    later = batch(raw.where(F.col("ingested_at") >= boundary))
-    merge_by_key(spark, table, later)
-    merge_by_key(spark, table, later)
+    merge_batch(batch(raw.where(F.col("ingested_at") < boundary)), table, 0)
+    merge_batch(batch(raw.where(F.col("ingested_at") >= boundary)), table, 1)
+    merge_batch(spark.read.parquet(f"{table}/batch=1"), table, 2)
     return read_keyed_table(spark, table).select(*UPSERT_COLUMNS)
 
 
-
 def batch_summary_files(spark: SparkSession, root: str, lines: DataFrame, out_dir: str) -> DataFrame | None:
     """Scores every '.eml' file below ``root`` and writes the eight-column summary as CSV.
 

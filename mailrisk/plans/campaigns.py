@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailrisk.operators import ingest
 from mailrisk.operators.components import connected_components
 from mailrisk.operators.setsim import similar_pairs
-from mailrisk.session import work_dir
+from mailrisk.session import checkpointed, work_dir
 from mailrisk.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -66,14 +66,15 @@ def indicator_edges(messages: DataFrame, hub_messages: int = HUB_AUTHORITY_MESSA
     """``(node, key)``: each message with the attachment digests and URL authorities it carries.
 
     Authorities found in more than ``hub_messages`` messages are left out; keys
-    of a single message link nothing and are left out too.
+    of a single message link nothing and are left out too. ``messages`` has one row
+    per message.
     """
-    digests = messages.select(F.col("message_id").alias("node"),
-                              F.explode(F.transform("attachments", lambda a: a["sha256"])).alias("v")) \
-        .select("node", F.struct(F.lit("sha256").alias("kind"), F.col("v").alias("value")).alias("key"))
-    hosts = messages.select(F.col("message_id").alias("node"), F.explode("authorities").alias("v")) \
-        .select("node", F.struct(F.lit("authority").alias("kind"), F.col("v").alias("value")).alias("key"))
-    edges = digests.unionByName(hosts).where(F.col("key.value").isNotNull()).dropDuplicates()
+    keys = F.array(
+        F.transform("attachments", lambda a: F.struct(F.lit("sha256").alias("kind"), a["sha256"].alias("value"))),
+        F.transform("authorities", lambda h: F.struct(F.lit("authority").alias("kind"), h.alias("value"))))
+    found = F.array_distinct(F.flatten(F.filter(keys, lambda k: k.isNotNull())))
+    edges = checkpointed(messages.select(F.col("message_id").alias("node"), F.explode(found).alias("key"))
+                         .where(F.col("key.value").isNotNull()))
     per_key = edges.groupBy("key").agg(F.count(F.lit(1)).alias("nodes"))
     keep = per_key.where((F.col("nodes") >= 2) & ~(
         (F.col("key.kind") == "authority") & (F.col("nodes") > hub_messages))).select("key")

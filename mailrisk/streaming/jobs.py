@@ -1,21 +1,24 @@
 """Structured Streaming jobs over arriving raw mail and gateway verdicts.
 
 Sources are folders that receive Parquet files (a landing zone). Every job keeps
-its progress in a checkpoint folder, so a stopped job restarts where it left off,
-and collapses replayed deliveries with event-time bounded de-duplication
-(``dropDuplicatesWithinWatermark``): a replay carries the same timestamps as the
-first delivery, so its key is still in state when it arrives.
+its progress in a checkpoint folder, so a stopped job restarts where it left off.
 
-* append jobs (scores, alerts, quarantine) write through the exactly-once file sink;
-* summary jobs aggregate in update mode and upsert each batch into a keyed table,
-  which a re-run batch rewrites to the same content.
+* Scores, alerts and rejects are appended once per message, see
+  :mod:`mailrisk.operators.arrival_log`. Replays are found there, not in streaming
+  state, so there is no limit on how late a first delivery or a replay may come.
+* Hourly and daily summaries keep one compact row per message the same way, then
+  compute the days anew that a batch touched, however old they are.
+* Gateway scores are sums in streaming state; each batch upserts the messages it changed.
 
 Each ``start_*`` function starts a query and returns it; ``run_available``
-processes what has landed and stops.
+processes what has landed and stops. ``files_per_batch`` bounds how many files a
+micro-batch reads (default: all that have landed).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,20 +27,26 @@ from mailrisk import config, schemas
 from mailrisk.config import DetectionConfig
 from mailrisk.functions import columns as C
 from mailrisk.operators import ingest, scoring
-from mailrisk.operators.upsert import merge_by_key, remove_own_folder
+from mailrisk.operators.arrival_log import BATCH, DAY, append_new, overwrite_folders, read_log
+from mailrisk.operators.upsert import merge_batch
 from mailrisk.plans.analysis import scored_messages
 
-# How far behind the newest ingest time a replayed delivery may still arrive.
-REPLAY_DELAY = "1 hour"
-# How late (received_at before the newest received_at seen) a message may arrive.
-LATE_DELAY = "7 days"
-# How far apart the rows of one gateway scan may arrive.
-SCAN_DELAY = "1 day"
+SCORES = ("message_id long, file_name string, mailbox string, received_at timestamp, ingested_at timestamp, "
+          "score int, risk_level string, fired array<string>")
+REJECTS = "message_id long, file_path string, mailbox string, received_at timestamp, ingested_at timestamp"
+SUMMARISED = "message_id long, mailbox string, sender_domain string, received_at timestamp, score int"
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_landing(spark: SparkSession, landing: str, schema=schemas.RAW_MAIL, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, schema=schemas.RAW_MAIL,
+                 files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``landing``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -47,115 +56,118 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _scored(stream: DataFrame, cfg: DetectionConfig) -> DataFrame:
-    msgs = ingest.ingest(stream)
-    return scored_messages(msgs, cfg).select(
-        "message_id", "file_name", "mailbox", "received_at", "ingested_at", "score", "risk_level",
-        F.transform("triggered_rules", lambda r: r["name"]).alias("fired"), "sender_domain")
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+           mode: str = "append") -> StreamingQuery:
+    return (stream.writeStream.outputMode(mode).foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _scored(raw: DataFrame, cfg: DetectionConfig) -> DataFrame:
+    return scored_messages(ingest.ingest(raw), cfg).withColumn(
+        "fired", F.transform("triggered_rules", lambda r: r["name"]))
 
 
-def _append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def _rejected(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("content").isNull())
 
 
 def start_score_arrivals(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         cfg: DetectionConfig = config.DEFAULT_CONFIG) -> StreamingQuery:
-    """Appends one analysis per arriving message to ``table``."""
-    s = _scored(read_landing(spark, landing), cfg)
-    once = s.withWatermark("ingested_at", REPLAY_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    return _append(once.select("message_id", "file_name", "score", "risk_level", "fired", "ingested_at"),
-                   table, checkpoint)
+                         cfg: DetectionConfig = config.DEFAULT_CONFIG, rejects: str | None = None,
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Appends one analysis per readable message to ``table``, one row per unreadable one to ``rejects``.
+
+    ``rejects`` defaults to a table beside ``table`` whose name ends in ``_rejects``.
+    """
+    def write(raw: DataFrame, batch: int) -> None:
+        append_new(raw.sparkSession, _scored(raw, cfg), table, SCORES, batch)
+        append_new(raw.sparkSession, _rejected(raw), rejects or f"{table}_rejects", REJECTS, batch)
+    return _start(read_landing(spark, landing, files_per_batch=files_per_batch), write, checkpoint)
 
 
 def start_high_risk_alerts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                            cfg: DetectionConfig = config.DEFAULT_CONFIG,
-                           threshold: int = config.HIGH_RISK_SCORE) -> StreamingQuery:
-    """Appends one alert per arriving message scoring ``threshold`` or more."""
-    s = _scored(read_landing(spark, landing), cfg)
-    # Collapse replays first: filtering on the score before the stateful step would
-    # fuse it with the per-batch watermark predicate and recompile every batch.
-    once = s.withWatermark("ingested_at", REPLAY_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    return _append(once.where(F.col("score") >= threshold).select("message_id", "mailbox", "received_at", "score", "risk_level", "fired"),
-                   table, checkpoint)
-
-
-def start_rejects_quarantine(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
-    """Appends each arriving unreadable message (null content) once to a quarantine table."""
-    s = read_landing(spark, landing).where(F.col("content").isNull()).select(
-        "message_id", "file_path", "mailbox", "ingested_at")
-    once = s.withWatermark("ingested_at", REPLAY_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    return _append(once, table, checkpoint)
-
-
-def _upsert_each_batch(spark: SparkSession, table: str, keys, finish=None):
-    """foreachBatch body: stage the batch once (a re-run overwrites it), then merge it."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish is not None else batch
-        staged = f"{table}_batches/{batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
-        merge_by_key(spark, table, spark.read.parquet(staged), keys)
-        remove_own_folder(spark, staged)
-    return write
-
-
-def _summary_query(spark, df, table, checkpoint, keys, finish=None) -> StreamingQuery:
-    return (df.writeStream.outputMode("update")
-            .foreachBatch(_upsert_each_batch(spark, table, keys, finish))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+                           threshold: int = config.HIGH_RISK_SCORE,
+                           files_per_batch: int | None = None) -> StreamingQuery:
+    """Appends one alert per message scoring ``threshold`` or more."""
+    def write(raw: DataFrame, batch: int) -> None:
+        high = _scored(raw, cfg).where(F.col("score") >= threshold)
+        append_new(raw.sparkSession, high, table, SCORES, batch)
+    return _start(read_landing(spark, landing, files_per_batch=files_per_batch), write, checkpoint)
 
 
-def start_hourly_sender_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                               cfg: DetectionConfig = config.DEFAULT_CONFIG) -> StreamingQuery:
-    """Keeps hourly (by arrival time) message and high-risk counts per sender domain current.
+def start_rejects_quarantine(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                             files_per_batch: int | None = None) -> StreamingQuery:
+    """Appends each unreadable message (null content) once to a quarantine table."""
+    def write(raw: DataFrame, batch: int) -> None:
+        append_new(raw.sparkSession, _rejected(raw), table, REJECTS, batch)
+    return _start(read_landing(spark, landing, files_per_batch=files_per_batch), write, checkpoint)
 
-    The watermark on received_at bounds the state: windows older than the allowed
-    lateness are finalised and dropped from state.
+
+def _start_summary(spark: SparkSession, landing: str, table: str, checkpoint: str, cfg: DetectionConfig,
+                   summarise: Callable[[DataFrame], DataFrame], files_per_batch: int | None) -> StreamingQuery:
+    """Keeps ``summarise`` of all messages current in ``table``, one folder per day of arrival.
+
+    The messages lie beside it, in a table whose name ends in ``_messages``. A day's
+    folder is derived from them, so a batch that failed half-way mends it when repeated.
     """
-    s = _scored(read_landing(spark, landing), cfg)
-    once = s.withWatermark("received_at", LATE_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    agg = once.groupBy(F.window("received_at", "1 hour"), "sender_domain").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum((F.col("score") >= config.HIGH_RISK_SCORE).cast("long")).alias("high_risk"))
-    out = agg.select(F.col("window.start").alias("hour"), "sender_domain", "messages", "high_risk")
-    return _summary_query(spark, out, table, checkpoint, ["hour", "sender_domain"])
+    def write(raw: DataFrame, batch: int) -> None:
+        session, messages = raw.sparkSession, f"{table}_messages"
+        days = append_new(session, _scored(raw, cfg), messages, SUMMARISED, batch)
+        touched = read_log(session, messages, SUMMARISED).where(F.col(DAY).isin(days) & (F.col(BATCH) <= batch))
+        overwrite_folders(summarise(touched), table, DAY)
+    return _start(read_landing(spark, landing, files_per_batch=files_per_batch), write, checkpoint)
+
+
+def _volume():
+    return (F.count(F.lit(1)).alias("messages"),
+            F.sum((F.col("score") >= config.HIGH_RISK_SCORE).cast("long")).alias("high_risk"))
+
+
+def start_hourly_sender_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                               cfg: DetectionConfig = config.DEFAULT_CONFIG,
+                               files_per_batch: int | None = None) -> StreamingQuery:
+    """Keeps hourly (by arrival time) message and high-risk counts per sender domain current."""
+    def hourly(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(DAY, C.utc_hour(F.col("received_at")).alias("hour"), "sender_domain").agg(*_volume())
+    return _start_summary(spark, landing, table, checkpoint, cfg, hourly, files_per_batch)
 
 
 def start_mailbox_daily_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                               cfg: DetectionConfig = config.DEFAULT_CONFIG) -> StreamingQuery:
-    """Keeps a per-mailbox, per-UTC-day risk summary table current by upserts."""
-    s = _scored(read_landing(spark, landing), cfg)
-    once = s.withWatermark("received_at", LATE_DELAY).dropDuplicatesWithinWatermark(["message_id"])
-    agg = once.groupBy("mailbox", F.window("received_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum((F.col("score") >= config.HIGH_RISK_SCORE).cast("long")).alias("high_risk"),
-        F.max("score").alias("max_score"))
-    out = agg.select("mailbox", C.utc_day(F.col("window.start")).alias("day"), "messages", "high_risk",
-                     "max_score")
-    return _summary_query(spark, out, table, checkpoint, ["mailbox", "day"])
+                               cfg: DetectionConfig = config.DEFAULT_CONFIG,
+                               files_per_batch: int | None = None) -> StreamingQuery:
+    """Keeps a risk summary per mailbox and UTC day of arrival current."""
+    def daily(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(DAY, "mailbox", C.utc_day(F.col("received_at")).alias("day")).agg(
+            *_volume(), F.max("score").alias("max_score"))
+    return _start_summary(spark, landing, table, checkpoint, cfg, daily, files_per_batch)
 
 
 def start_gateway_rescore(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          cfg: DetectionConfig = config.DEFAULT_CONFIG) -> StreamingQuery:
+                          cfg: DetectionConfig = config.DEFAULT_CONFIG,
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Keeps one current score per message from gateway verdicts as they arrive.
 
-    Repeated rows are dropped while their scan is within the watermark; the
-    per-message sums live in streaming state and each batch upserts the messages
-    it changed.
+    A message may be scanned again at any time, so its sums and the rows already
+    counted never expire. They live in RocksDB state, on the executors' disks.
     """
-    s = read_landing(spark, landing, schemas.GATEWAY_VERDICTS)
-    once = s.withWatermark("scanned_at", SCAN_DELAY).dropDuplicatesWithinWatermark(list(s.columns))
-    w = scoring.resolve_weights(once, cfg)
-    agg = w.groupBy("message_id").agg(
+    s = read_landing(spark, landing, schemas.GATEWAY_VERDICTS, files_per_batch)
+    w = scoring.resolve_weights(s.dropDuplicates(), cfg)
+    sums = w.groupBy("message_id").agg(
         F.count(F.lit(1)).cast("int").alias("total_rules"),
         F.sum(F.col("triggered").cast("int")).cast("int").alias("triggered_rules_count"),
         F.sum(F.when(F.col("triggered"), F.col("weight_used")).otherwise(0)).cast("int").alias("fired_weight"),
         F.sum("weight_used").cast("int").alias("total_weight"))
 
-    def finish(batch: DataFrame) -> DataFrame:
+    def write(changed: DataFrame, batch: int) -> None:
         score = C.bounded_score(F.col("fired_weight"), F.col("total_weight"))
-        return batch.select("message_id", "total_rules", "triggered_rules_count", score.alias("score")) \
+        rows = changed.select("message_id", "total_rules", "triggered_rules_count", score.alias("score")) \
             .withColumn("risk_level", C.risk_level(F.col("score")))
-
-    return _summary_query(spark, agg, table, checkpoint, ["message_id"], finish)
+        merge_batch(rows, table, batch)
+
+    # A query takes its state store from the session when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(sums, write, checkpoint, "update")
+    finally:
+        spark.conf.set(STATE_STORE, before)
