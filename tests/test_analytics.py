@@ -48,3 +48,13 @@ def test_labels_lose_all_outer_white_space(spark, mail_dir):
 def test_rules_without_labelled_messages_still_have_rows(spark, mail_dir):
     rows = labels.rule_precision_vs_labels(spark, mail_dir).orderBy("rule_no").collect()
     assert [(r.rule_no, r.tp, r.fn, r.precision) for r in rows] == [(i, 0, 0, None) for i in range(1, 16)]
+
+
+def test_keywords_count_once_per_message_and_field(spark, tmp_path):
+    mail = [(1, b"Subject: Urgent urgent\n\nwire it"), (2, b"Subject: hi\n\nURGENT wire, wire"), (2, b"Subject: hi\n\nURGENT wire, wire"),
+            (3, None)]
+    spark.createDataFrame(mail, "message_id long, content binary").write.parquet(f"{tmp_path}/raw_mail.parquet")
+    lists = [("keywords", i, k) for i, k in enumerate(["urgent", "wire", "absent", "wire"])]
+    spark.createDataFrame(lists, "list_name string, line_no int, line string").write.parquet(f"{tmp_path}/rule_lists.parquet")
+    rows = analytics.keyword_hit_counts(spark, str(tmp_path)).orderBy("keyword").collect()
+    assert [tuple(r) for r in rows] == [("absent", 0, 0), ("urgent", 1, 1), ("wire", 0, 2)]
