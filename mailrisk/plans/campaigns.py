@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailrisk.functions import columns as C
 from mailrisk.operators import ingest
 from mailrisk.operators.components import connected_components
 from mailrisk.operators.setsim import similar_pairs
@@ -95,3 +96,17 @@ def campaign_components(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ingest.distinct_messages(ingest.ingest(read_table(spark, data_dir, "raw_mail")).select(
         "message_id", "attachments", "authorities"))
     return campaigns(m)
+
+
+def campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and UTC hour with arrivals: messages, and the campaign's span, size and mailboxes."""
+    m = checkpointed(ingest.distinct_messages(ingest.ingest(read_table(spark, data_dir, "raw_mail")).select(
+        "message_id", "mailbox", "received_at", "attachments", "authorities")))
+    arrivals = checkpointed(campaigns(m).join(m.select("message_id", "mailbox", "received_at"), "message_id"))
+    whole = arrivals.groupBy("campaign_id", "size").agg(
+        F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival"),
+        F.count_distinct("mailbox").alias("mailboxes"))
+    hourly = arrivals.groupBy("campaign_id", C.utc_hour(F.col("received_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    return hourly.join(whole, "campaign_id").select(
+        "campaign_id", "hour", "messages", "first_arrival", "last_arrival", "size", "mailboxes")

@@ -6,11 +6,14 @@ table). A message may be relabelled; the latest label is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailrisk import config
+from mailrisk.functions import columns as C
+from mailrisk.operators import ingest
 from mailrisk.plans.analysis import corpus_analyses
+from mailrisk.session import checkpointed
 from mailrisk.sources.tables import read_table
 
 
@@ -19,20 +22,24 @@ def normalised_label(col: str = "label"):
     return F.lower(F.regexp_replace(F.col(col), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
 
 
-def current_labels(labels: DataFrame) -> DataFrame:
-    """The latest label of each message; on a tie 'phish' wins, then the smallest analyst.
-
-    A min over an ordering struct, so copies of a busy message combine on the map side.
-    """
+def label_order() -> Column:
+    """A struct whose minimum is the latest label; on a tie 'phish' wins, then the smallest analyst."""
     norm = normalised_label()
-    order = F.struct(
+    return F.struct(
         (-F.unix_micros("labeled_at")).alias("newest"),
         (norm != F.lit("phish")).alias("not_phish"),
         F.col("analyst").alias("analyst"),
         norm.alias("label"),
         F.col("labeled_at").alias("labeled_at"),
     )
-    agg = labels.groupBy("message_id").agg(F.min(order).alias("o"), F.count(F.lit(1)).alias("labels"))
+
+
+def current_labels(labels: DataFrame, *also: str) -> DataFrame:
+    """The latest label of each message, or of each message and value of the columns ``also``.
+
+    A min over an ordering struct, so copies of a busy message combine on the map side.
+    """
+    agg = labels.groupBy("message_id", *also).agg(F.min(label_order()).alias("o"), F.count(F.lit(1)).alias("labels"))
     return agg.select("message_id", F.col("o.label").alias("label"), F.col("o.analyst").alias("analyst"),
                       F.col("o.labeled_at").alias("labeled_at"), "labels")
 
@@ -103,6 +110,55 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sweep(spark, labelled_analyses(spark, data_dir).select("score", "is_phish"))
 
 
+def label_changes(labels: DataFrame) -> DataFrame:
+    """(message_id, at, phish, legit): by how much each labelling moves its message into or out of a count."""
+    at_once = current_labels(labels.where(F.col("labeled_at").isNotNull()), "labeled_at")
+    history = Window.partitionBy("message_id").orderBy("labeled_at")
+
+    def change(label: str) -> Column:
+        now = F.coalesce(F.col("label") == label, F.lit(False)).cast("long")
+        return (now - F.lag(now, 1, 0).over(history)).alias(label)
+    return at_once.select("message_id", F.col("labeled_at").alias("at"), change("phish"), change("legit")) \
+        .where("phish <> 0 OR legit <> 0")
+
+
+def label_history(messages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels known of each sender domain's other messages when a message arrives.
+
+    ``messages`` has one row per message with ``sender_domain`` and ``received_at``.
+    Changes are first summed per domain and hour. Running totals over these sums
+    start each hour, so a busy domain is split into its hours.
+    """
+    changes = checkpointed(label_changes(labels).join(messages, "message_id"))
+    own = changes.where(F.col("at") <= F.col("received_at")).groupBy("message_id").agg(
+        F.sum("phish").alias("own_phish"), F.sum("legit").alias("own_legit"))
+    hour = C.utc_hour(F.col("at")).alias("hour")
+    # At the same moment, a label is known to a message that arrives.
+    events = changes.select("sender_domain", hour, "at", F.lit(False).alias("arrives"), "phish", "legit",
+                            F.lit(None).cast("long").alias("message_id")).unionByName(
+        messages.withColumn("at", F.col("received_at")).select(
+            "sender_domain", hour, "at", F.lit(True).alias("arrives"), F.lit(0).cast("long").alias("phish"),
+            F.lit(0).cast("long").alias("legit"), "message_id"))
+    earlier = Window.partitionBy("sender_domain").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.groupBy("sender_domain", "hour").agg(F.sum("phish").alias("p"), F.sum("legit").alias("l")).select(
+        "sender_domain", "hour", F.sum("p").over(earlier).alias("phish_before"), F.sum("l").over(earlier).alias("legit_before"))
+    so_far = Window.partitionBy("sender_domain", "hour").orderBy("at", "arrives").rowsBetween(Window.unboundedPreceding, 0)
+    within = events.select("sender_domain", "hour", "message_id", "arrives", F.col("at").alias("received_at"),
+                           F.sum("phish").over(so_far).alias("phish"), F.sum("legit").over(so_far).alias("legit"))
+    known = within.where("arrives").join(before, ["sender_domain", "hour"], "left").join(own, "message_id", "left")
+
+    def total(label: str) -> Column:
+        return (F.col(label) + F.coalesce(f"{label}_before", F.lit(0)) - F.coalesce(f"own_{label}", F.lit(0))).alias(f"{label}_count")
+    return known.select("message_id", "sender_domain", "received_at", total("phish"), total("legit"))
+
+
+def sender_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per message, how many others of its sender domain were known as phish and as legitimate when it arrived."""
+    m = checkpointed(ingest.distinct_messages(ingest.ingest(read_table(spark, data_dir, "raw_mail")).select(
+        "message_id", "sender_domain", "received_at")).where(F.col("sender_domain").isNotNull()))
+    return label_history(m, read_table(spark, data_dir, "analyst_labels"))
+
+
 # DuckDB SQL stating the current label of each message.
 CURRENT_LABELS_SQL = r"""
 SELECT message_id, label, analyst, labeled_at, labels FROM (

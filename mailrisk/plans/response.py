@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailrisk.operators import ingest
 from mailrisk.plans.analysis import corpus_analyses
 from mailrisk.plans.labels import current_analyst_labels
-from mailrisk.session import checkpointed
+from mailrisk.session import checkpointed, new_output_dir
+from mailrisk.sources.rule_lists import clean_lines
 from mailrisk.sources.tables import read_table
 
 
@@ -55,3 +56,51 @@ def confirmed_phish_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = messages_like_phish(found, current_analyst_labels(spark, data_dir))
     return scored.join(matches, "message_id").select(
         "message_id", "mailbox", "received_at", "score", "indicators", "phish_messages")
+
+
+def mail_domains() -> Column:
+    """Distinct well-formed domains of a message: its sender's and those of its links."""
+    link = lambda a: F.substring_index(F.substring_index(F.regexp_extract(F.lower(a), r"^[^?#]*", 0), "@", -1), ":", 1)
+    found = F.concat(F.array("sender_domain"), F.transform("authorities", link))
+    return F.array_distinct(F.filter(found, lambda d: F.regexp_like(d, F.lit(r"\A[a-z0-9.-]+\.[a-z]{2,}\z"))))
+
+
+def without_listed(domains: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows whose ``domain`` neither equals a ``value`` of ``listed`` nor lies below one."""
+    labels = F.size(F.split("value", r"\.", -1))
+    longest = listed.agg(F.max(labels)).first()[0] or 1
+    ends = F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.call_function(
+        "substring_index", F.col("domain"), F.lit("."), -n))
+    covered = domains.select("domain", F.explode(F.array_distinct(ends)).alias("value")).join(listed, "value", "left_semi")
+    return domains.join(covered, "domain", "left_anti")
+
+
+def proposed_domains(messages: DataFrame, labels: DataFrame, listed: DataFrame) -> DataFrame:
+    """Domains of confirmed phish that no legitimate message has and no list covers."""
+    found = messages.join(labels.select("message_id", "label"), "message_id", "left").select(
+        "label", "received_at", F.explode(mail_domains()).alias("domain"))
+    counts = found.groupBy("domain").agg(
+        F.count_if(F.col("label") == "phish").alias("phish_messages"), F.count(F.lit(1)).alias("messages"),
+        F.min("received_at").alias("first_seen"), F.count_if(F.col("label") == "legit").alias("legit"))
+    return without_listed(checkpointed(counts.where("phish_messages > 0 AND legit = 0").drop("legit")), listed)
+
+
+def write_extended_list(lines: DataFrame, name: str, new: DataFrame, path: str) -> None:
+    """Writes the stored lines of list ``name``, then the domains of ``new``, as text; part files follow in order."""
+    stored = lines.where(F.col("list_name") == name).dropDuplicates(["line_no"]).select("line_no", "line")
+    added = new.select(F.lit(None).cast("int").alias("line_no"), F.col("domain").alias("line"))
+    stored.unionByName(added).orderBy(F.col("line_no").asc_nulls_last(), "line").select("line").write.text(path)
+
+
+def suspicious_domain_updates(spark: SparkSession, data_dir: str, list_path: str | None = None) -> DataFrame:
+    """New entries for the suspicious-domain list; the extended list is written to ``list_path``.
+
+    By default that is a new folder below the session's work folder.
+    """
+    lines = read_table(spark, data_dir, "rule_lists")
+    listed = clean_lines(lines.where(F.col("list_name").isin("suspicious_domains", "legitimate_domains")))
+    m = ingest.distinct_messages(ingest.ingest(read_table(spark, data_dir, "raw_mail")).select(
+        "message_id", "sender_domain", "authorities", "received_at"))
+    new = checkpointed(proposed_domains(m, current_analyst_labels(spark, data_dir), listed.select("value").distinct()))
+    write_extended_list(lines, "suspicious_domains", new, list_path or new_output_dir(spark, "suspicious-domains"))
+    return new

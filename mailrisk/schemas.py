@@ -53,6 +53,14 @@ GATEWAY_VERDICTS = T.StructType([
     T.StructField("scanned_at", T.TimestampType()),
 ])
 
+ANALYST_LABELS = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("analyst", T.StringType()),
+    T.StructField("labeled_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
+])
+
 ATTACHMENT = T.StructType([
     T.StructField("filename", T.StringType()),
     T.StructField("extension", T.StringType()),

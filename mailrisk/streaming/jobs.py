@@ -8,7 +8,8 @@ its progress in a checkpoint folder, so a stopped job restarts where it left off
   state, so there is no limit on how late a first delivery or a replay may come.
 * Hourly and daily summaries keep one compact row per message the same way, then
   compute the days anew that a batch touched, however old they are.
-* Gateway scores are sums in streaming state; each batch upserts the messages it changed.
+* Gateway scores and missed phish are aggregates in streaming state; each batch upserts
+  the messages it changed.
 
 Each ``start_*`` function starts a query and returns it; ``run_available``
 processes what has landed and stops. ``files_per_batch`` bounds how many files a
@@ -28,8 +29,9 @@ from mailrisk.config import DetectionConfig
 from mailrisk.functions import columns as C
 from mailrisk.operators import ingest, scoring
 from mailrisk.operators.arrival_log import BATCH, DAY, append_new, overwrite_folders, read_log
-from mailrisk.operators.upsert import merge_batch
+from mailrisk.operators.upsert import merge_batch, read_keyed_table
 from mailrisk.plans.analysis import scored_messages
+from mailrisk.plans.labels import label_order
 
 SCORES = ("message_id long, file_name string, mailbox string, received_at timestamp, ingested_at timestamp, "
           "score int, risk_level string, fired array<string>")
@@ -164,10 +166,46 @@ def start_gateway_rescore(spark: SparkSession, landing: str, table: str, checkpo
             .withColumn("risk_level", C.risk_level(F.col("score")))
         merge_batch(rows, table, batch)
 
+    return _start_keeping_all(spark, sums, write, checkpoint)
+
+
+def start_missed_phish(spark: SparkSession, landing: str, labels: str, table: str, checkpoint: str,
+                       cfg: DetectionConfig = config.DEFAULT_CONFIG, threshold: int = config.HIGH_RISK_SCORE,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Follows the labels of messages that score below ``threshold``; see :func:`read_missed_phish`.
+
+    Mail arrives in ``landing``, analyst labels in the folder ``labels``. Either may come
+    first, at any distance, so the state of a message never expires. Messages that score
+    higher are dropped before they reach the state.
+    """
+    low = _scored(read_landing(spark, landing, files_per_batch=files_per_batch), cfg).where(F.col("score") < threshold)
+    mail = low.select("message_id", F.struct("mailbox", "score", "risk_level", "fired").alias("mail"))
+    given = read_landing(spark, labels, schemas.ANALYST_LABELS, files_per_batch).select(
+        "message_id", label_order().alias("current"))
+    # Replays change no minimum.
+    both = mail.unionByName(given, allowMissingColumns=True).groupBy("message_id").agg(
+        F.min("mail").alias("mail"), F.min("current").alias("current"))
+
+    def write(changed: DataFrame, batch: int) -> None:
+        known = changed.where(F.col("mail").isNotNull() & F.col("current").isNotNull())
+        merge_batch(known.select("message_id", "mail.*", "current.label", "current.analyst", "current.labeled_at"),
+                    table, batch)
+
+    return _start_keeping_all(spark, both, write, checkpoint)
+
+
+def read_missed_phish(spark: SparkSession, table: str) -> DataFrame:
+    """Messages whose current label is 'phish' although they scored low; relabelled ones are gone."""
+    return read_keyed_table(spark, table).where(F.col("label") == "phish").drop("label")
+
+
+def _start_keeping_all(spark: SparkSession, aggregates: DataFrame, write: Callable[[DataFrame, int], None],
+                       checkpoint: str) -> StreamingQuery:
+    """Starts a query whose state never expires and therefore lies in RocksDB, on the executors' disks."""
     # A query takes its state store from the session when it starts.
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        return _start(sums, write, checkpoint, "update")
+        return _start(aggregates, write, checkpoint, "update")
     finally:
         spark.conf.set(STATE_STORE, before)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailrisk.operators.components import connected_components
 from mailrisk.operators.setsim import similar_pairs
-from mailrisk.plans.campaigns import campaigns, near_duplicates
+from mailrisk.plans.campaigns import campaign_timeline, campaigns, near_duplicates
 from mailrisk.operators import ingest
 from tests.mail import message, multipart, raw_table
 
@@ -138,3 +138,15 @@ def test_hub_authorities_do_not_link(spark):
         "message_id", "attachments", "authorities"))
     got = {r.message_id: (r.campaign_id, r.size) for r in campaigns(m, hub_messages=3).collect()}
     assert got == {5: (5, 2), 6: (5, 2)}
+
+
+def test_timeline_counts_messages_by_hour(spark, tmp_path):
+    link = b"From: a@x.example\n\nhttp://shared.test/%d"
+    rows = [(1, "m1", "01:10", link % 1), (2, "m2", "01:50", link % 2), (2, "m2", "01:50", link % 2),
+            (3, "m1", "04:00", link % 3), (4, "m1", "04:00", b"From: a@x.example\n\nalone")]
+    spark.createDataFrame(rows, "message_id long, mailbox string, t string, content binary").selectExpr(
+        "message_id", "mailbox", "to_timestamp('2026-03-01 ' || t) received_at", "content").write.parquet(f"{tmp_path}/raw_mail.parquet")
+    got = campaign_timeline(spark, str(tmp_path)).selectExpr(
+        "campaign_id", "date_format(hour, 'HH:mm')", "messages", "date_format(first_arrival, 'HH:mm')",
+        "date_format(last_arrival, 'HH:mm')", "size", "mailboxes").collect()
+    assert sorted(map(tuple, got)) == [(1, "01:00", 2, "01:10", "04:00", 3, 2), (1, "04:00", 1, "01:10", "04:00", 3, 2)]

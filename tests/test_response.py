@@ -54,3 +54,22 @@ def test_weekly_rates_compare_with_four_calendar_weeks(spark, mail_dir):
 def test_first_day_of_sender_domains(spark, mail_dir):
     rows = analytics.new_sender_domains(spark, mail_dir).collect()
     assert [(r.sender_domain, r.first_message_id, r.first_day_messages) for r in rows] == [("x.example", 1, 1)]
+
+
+def test_new_domains_extend_the_list(spark, tmp_path):
+    mail = [(1, at(3, 2), ["http.test", "U@Bad.test:80?q", "bad.test#x", "10.0.0.1"]), (2, at(3, 1), ["bad.test", "sub.known.test"]),
+            (3, at(3, 3), ["fine.test"]), (4, at(3, 4), ["fine.test", "notknown.test", "known.test"])]
+    messages = spark.createDataFrame([(i, "mail.test (x)", t, a) for i, t, a in mail],
+                                     "message_id long, sender_domain string, received_at timestamp, authorities array<string>")
+    labels = spark.createDataFrame([(1, "phish"), (3, "legit"), (4, "phish")], "message_id long, label string")
+    listed = spark.createDataFrame([("known.test",), ("http.test",)], "value string")
+    new = response.proposed_domains(messages, labels, listed)
+    assert sorted(tuple(r)[:3] for r in new.collect()) == [("bad.test", 1, 2), ("notknown.test", 1, 1)]
+    assert new.where("domain = 'bad.test' AND first_seen = TIMESTAMP '2026-03-01 12:00:00'").count() == 1
+    assert response.without_listed(new, listed.limit(0)).count() == 2
+
+    lines = spark.createDataFrame([("s", 2, "known.test"), ("s", 1, "# ours"), ("other", 1, "x"), ("s", 1, "# ours")],
+                                  "list_name string, line_no int, line string")
+    response.write_extended_list(lines, "s", new, f"{tmp_path}/list")
+    text = "".join(p.read_text() for p in sorted((tmp_path / "list").glob("part-*")))
+    assert text.splitlines() == ["# ours", "known.test", "bad.test", "notknown.test"]

@@ -73,6 +73,21 @@ def test_gateway_scores_equal_the_batch_result(spark, scratch):
     assert streamed.count() == 3
 
 
+def test_missed_phish_follows_labels_in_any_order(spark, scratch):
+    def run(mail, labels):
+        if mail:
+            land(spark, f"{scratch}/mail", *mail)
+        spark.createDataFrame([(i, label, "ann", NOON + timedelta(days=d), None) for i, label, d in labels],
+                              schemas.ANALYST_LABELS).write.mode("append").parquet(f"{scratch}/labels")
+        jobs.run_available(jobs.start_missed_phish(spark, *[f"{scratch}/{n}" for n in ("mail", "labels", "t", "c")]))
+        return sorted(r.message_id for r in jobs.read_missed_phish(spark, f"{scratch}/t").collect())
+
+    # Message 2 is labelled before it arrives, message 1 is overturned, an older label of 3 comes last.
+    assert run([(1, 0, LINK), (3, 0, LINK)], [(1, "phish", 1), (2, " Phish", 1), (3, "phish", 5)]) == [1, 3]
+    assert run([(2, 18, LINK), (1, 0, LINK)], [(1, "legit", 2), (3, "legit", 1)]) == [2, 3]
+    assert run([], [(1, "phish", 1), (2, "legit", 3)]) == [3]
+
+
 def test_a_repeated_batch_replaces_its_own_rows_only(spark, scratch):
     schema = "message_id long, received_at timestamp"
     rows = lambda *ids: spark.createDataFrame([(i, NOON) for i in ids], schema)
