@@ -169,16 +169,15 @@ def start_gateway_rescore(spark: SparkSession, landing: str, table: str, checkpo
     return _start_keeping_all(spark, sums, write, checkpoint)
 
 
-def start_missed_phish(spark: SparkSession, landing: str, labels: str, table: str, checkpoint: str,
-                       cfg: DetectionConfig = config.DEFAULT_CONFIG, threshold: int = config.HIGH_RISK_SCORE,
-                       files_per_batch: int | None = None) -> StreamingQuery:
+def start_missed_phish(spark: SparkSession, scores: str, labels: str, table: str, checkpoint: str,
+                       threshold: int = config.HIGH_RISK_SCORE, files_per_batch: int | None = None) -> StreamingQuery:
     """Follows the labels of messages that score below ``threshold``; see :func:`read_missed_phish`.
 
-    Mail arrives in ``landing``, analyst labels in the folder ``labels``. Either may come
-    first, at any distance, so the state of a message never expires. Messages that score
-    higher are dropped before they reach the state.
+    ``scores`` is the table that :func:`start_score_arrivals` appends to, so mail is scored
+    once for both jobs. Analyst labels arrive in the folder ``labels``. Either may come
+    first, at any distance, so the state of a message never expires.
     """
-    low = _scored(read_landing(spark, landing, files_per_batch=files_per_batch), cfg).where(F.col("score") < threshold)
+    low = read_landing(spark, scores, SCORES, files_per_batch).where(F.col("score") < threshold)
     mail = low.select("message_id", F.struct("mailbox", "score", "risk_level", "fired").alias("mail"))
     given = read_landing(spark, labels, schemas.ANALYST_LABELS, files_per_batch).select(
         "message_id", label_order().alias("current"))

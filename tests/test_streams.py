@@ -79,7 +79,8 @@ def test_missed_phish_follows_labels_in_any_order(spark, scratch):
             land(spark, f"{scratch}/mail", *mail)
         spark.createDataFrame([(i, label, "ann", NOON + timedelta(days=d), None) for i, label, d in labels],
                               schemas.ANALYST_LABELS).write.mode("append").parquet(f"{scratch}/labels")
-        jobs.run_available(jobs.start_missed_phish(spark, *[f"{scratch}/{n}" for n in ("mail", "labels", "t", "c")]))
+        jobs.run_available(jobs.start_score_arrivals(spark, *[f"{scratch}/{n}" for n in ("mail", "scores", "scores-c")]))
+        jobs.run_available(jobs.start_missed_phish(spark, *[f"{scratch}/{n}" for n in ("scores", "labels", "t", "c")]))
         return sorted(r.message_id for r in jobs.read_missed_phish(spark, f"{scratch}/t").collect())
 
     # Message 2 is labelled before it arrives, message 1 is overturned, an older label of 3 comes last.
