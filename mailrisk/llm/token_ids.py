@@ -3,11 +3,14 @@
 The tokenizer splits at white space, so a text's ids are the ids of its words in
 order. Frequent words are encoded once per worker and then looked up by a 64-bit
 hash, which makes long corpora several times cheaper than encoding every text.
+New words of Latin letters are encoded many at a time as one text, and told apart by
+the ids that end a word.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -22,6 +25,7 @@ from mailrisk.llm.words import SPACED, word_hashes, word_spans
 
 END_ID = 1
 KNOWN_WORDS = 1_000_000  # that one worker keeps
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _workers: dict[int, "WordEncoder"] = {}
 
 
@@ -43,6 +47,8 @@ def worker_encoder(source: Broadcast) -> WordEncoder:
 class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -54,18 +60,28 @@ class WordEncoder:
         place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
         return self.hashes[place] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        # In small lots: the library's result for a word is far larger than its ids.
-        found = [e.ids for at in range(0, len(words), 4096)
-                 for e in self.tokenizer.encode_batch(words[at:at + 4096], add_special_tokens=False)]
+    def _encode_all(self, texts: list[str], lot: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        # In small lots: the library's result for a text is far larger than its ids.
+        found = [e.ids for at in range(0, len(texts), lot)
+                 for e in self.tokenizer.encode_batch_fast(texts[at:at + lot], add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int32, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        letters = np.fromiter((_LETTERS.fullmatch(w) is not None for w in words), bool, len(words))
+        simple = [words[k] for k in np.flatnonzero(letters)]
+        joined, _ = self._encode_all([" ".join(simple[at:at + 512]) for at in range(0, len(simple), 512)], 8)
+        single, single_counts = self._encode_all([words[k] for k in np.flatnonzero(~letters)], 4096)
+        counts = np.concatenate([np.diff(np.flatnonzero(self.ends_word[joined]), prepend=-1), single_counts]).astype(np.int32)
+        hashes = np.concatenate([hashes[letters], hashes[~letters]])
         order = np.argsort(hashes)
         place = np.searchsorted(self.hashes, hashes[order])
         self.numbers = np.insert(self.numbers, place, (len(self.starts) + order).astype(np.int32))
         self.hashes = np.insert(self.hashes, place, hashes[order])
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts, dtype=np.int64) - counts)
         self.counts = np.append(self.counts, counts)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())))
+        self.ids = np.concatenate([self.ids, joined, single])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by the end id, and the number of ids of each text."""
