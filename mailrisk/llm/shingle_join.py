@@ -154,10 +154,10 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each set as a bitmap of hashes, a bit or more per n-gram; n-grams that share a bit cancel out."""
+    """Each set as a bitmap of hashes, 4 bits or more per n-gram; n-grams that share a bit cancel out."""
     for batch in text_slices(batches, "packed", SLICE_BYTES // 4):
         grams, owner = shingle_sets(unpacked(batch.column("packed")), length)
-        width = 1 << np.ceil(np.log2(np.maximum(batch.column("n").to_numpy(), 256))).astype(np.int64)
+        width = 1 << np.ceil(np.log2(np.maximum(4 * batch.column("n").to_numpy(), 1024))).astype(np.int64)
         begins = np.cumsum(width) - width
         bits = np.zeros(width.sum(), np.uint8)
         np.bitwise_xor.at(bits, begins[owner] + (mix(grams) & (width[owner] - 1).astype(np.uint64)).astype(np.int64), np.uint8(1))
