@@ -1,8 +1,10 @@
 """Personal data: fixed patterns, extended by contexts learned from the corpus.
 
 Email addresses, IP addresses, card and phone numbers are found by pattern. They
-seed a bootstrap: the word before each of them is a context, and every other
-token that looks like an identifier has a context too. Contexts and identifiers
+seed a bootstrap: the word before each of them is a context, and everything else
+that looks like an identifier has a context too: a run of numbers, a word with a
+digit or with signs that join its parts, an address spelled with "at" and "dot".
+Plain words and numbers written as words are left alone. Contexts and identifiers
 form a graph that is scored in turns. A context is as good as the share of all
 its occurrences in the corpus that known identifiers follow; an identifier is as
 good as the contexts it follows. Contexts that are almost always followed by
@@ -31,28 +33,49 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A token with a digit or an at sign, of five characters or more.
-TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*[0-9@])[^\x20\x09-\x0D]{5,}+"
+_SPACE = r"\x20\x09-\x0D"
+_KNOWN = r"\x1A"      # the substitute character stands for each character of a known identifier
+_WORD = f"[^{_SPACE}{_KNOWN}]"
+_BLANK = r"[\x20\t]++"
+#: Digits, brackets and separators up to the end of a word, without the punctuation that follows.
+_NUMBER = rf"""[(\[+]*+[0-9]++(?:[()\[\]./x+-]*+[0-9]++)*+[)\]]?+(?![.,;:!?)\]"']*+[^{_SPACE}])"""
+_AT, _DOT = (rf"{_BLANK}[(\[{{]?+(?i:{word})[)\]}}]?+{_BLANK}" for word in ("at", "dot"))
+#: What may be an identifier: a spelled address, a run of numbers on one line, or one word that is not a label.
+CANDIDATE = (rf"(?<![^{_SPACE}])(?:{_WORD}++{_AT}{_WORD}++(?:{_DOT}{_WORD}++)++"
+             rf"|{_NUMBER}(?:{_BLANK}(?:[/.–-]++{_BLANK})?+{_NUMBER})*+"
+             rf"|(?={_WORD}*?(?:[0-9@_]|[(\[{{-]at[)\]}}-]|\p{{L}}\.\p{{L}})){_WORD}++(?<![:=])(?!{_KNOWN}))")
+#: Every candidate has one of these signs, and most texts have none.
+SIGN = r"[0-9@_]|[(\[{-]at[)\]}-]|\.\p{L}|[Dd][Oo][Tt][)\]}\x20\t]"
+MIN_CHARS = 5        # of a candidate; no kind has shorter identifiers
 CONTEXT_CHARS = 64   # before a span, in which its context is looked for
+#: The word before the end, and known identifiers listed in between.
+CONTEXT = rf"(?<![^{_SPACE}])({_WORD}++)[{_SPACE}]*+((?:{_KNOWN}++[{_SPACE}]*+(?:[/,;&|-]++[{_SPACE}]*+)?+)*+)$"
 ROUNDS = 3
 MIN_SEEDS = 5        # known identifiers that a context needs
 MIN_CONFIDENCE = 0.8
-SPAN = "struct<start:bigint,end:bigint,kind:string,value:string,context:string>"
+SPAN = "struct<start:bigint,end:bigint,kind:string,value:string,context:string,first:boolean>"
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
-    """All matches with their positions: what lies between matches gives the distance."""
+    """All matches with their positions: what lies between matches gives the distance.
+
+    The context is the word before a match, or before the list of masked identifiers that it
+    continues; ``first`` tells that there are none.
+    """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(found, gaps, lambda value, gap: F.struct(
-        F.length(gap).cast("long").alias("gap"), F.length(value).cast("long").alias("length"), value.alias("value"),
-        F.lower(F.regexp_extract(F.right(gap, F.lit(CONTEXT_CHARS)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)).alias("context")))
+    before = F.zip_with(F.concat(F.array(F.lit("")), found), gaps, lambda value, gap: F.struct(
+        F.length(gap).cast("long").alias("gap"), F.right(F.concat(value, gap), F.lit(CONTEXT_CHARS)).alias("text")))
+    pairs = F.zip_with(found, before, lambda value, b: F.struct(
+        b["gap"].alias("gap"), F.length(value).cast("long").alias("length"), value.alias("value"),
+        F.lower(F.regexp_extract(b["text"], CONTEXT, 1)).alias("context"),
+        (F.regexp_extract(b["text"], CONTEXT, 2) == "").alias("first")))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     return F.aggregate(pairs, start, lambda done, p: F.struct(
         (done["at"] + p["gap"] + p["length"]).alias("at"),
         F.concat(done["spans"], F.array(F.struct(
             (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"),
-            F.lit(kind).alias("kind"), p["value"].alias("value"), p["context"].alias("context")))).alias("spans")),
+            F.lit(kind).alias("kind"), p["value"].alias("value"), p["context"].alias("context"), p["first"].alias("first")))).alias("spans")),
         lambda done: done["spans"])
 
 
@@ -79,8 +102,19 @@ def _valid_spans(text: Column, kind: str) -> Column:
     return F.filter(_spans(text, PATTERNS[kind], kind), lambda s: _holds(kind, s["value"]))
 
 
+def _without_known(text: Column, known: Column) -> Column:
+    """``text`` with the characters of ``known`` spans masked, so that all others keep their positions."""
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+    part = lambda start, end: F.substring(text, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+    return F.aggregate(F.array_sort(known), begin, lambda done, s: F.struct(
+        F.concat(done["done"], part(done["at"], s["start"]), F.repeat(
+            F.lit("\x1A"), F.greatest(s["end"] - F.greatest(done["at"], s["start"]), F.lit(0)).cast("int"))).alias("done"),
+        F.greatest(done["at"], s["end"]).alias("at")),
+        lambda done: F.concat(done["done"], part(done["at"], F.length(text).cast("long"))))
+
+
 def with_pattern_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the spans of each kind, and in ``others`` further tokens that look like identifiers."""
+    """``doc_id``, the spans of each kind, and in ``others`` what else looks like an identifier."""
     hints = {"email": "@", "ip": ".", "card": "", "phone": "+"}
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     none = F.array().cast(f"array<{SPAN}>")
@@ -90,15 +124,16 @@ def with_pattern_spans(docs: DataFrame) -> DataFrame:
         possible = F.contains("text", F.lit(hints[kind])) & (F.lit(True) if kind == "email" else digits)
         out = out.withColumn(kind, F.when(possible, _valid_spans(F.col("text"), kind)).otherwise(none))
     out = out.withColumn("known", F.concat(*KINDS))
-    others = F.when(digits | F.contains("text", F.lit("@")), _spans(F.col("text"), TOKEN, "")).otherwise(none)
-    return out.withColumn("others", others).select("doc_id", *KINDS, F.filter("others", lambda t: ~F.exists(
-        "known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))).alias("others"))
+    out = out.withColumn("rest", F.when(F.size("known") > 0, _without_known(F.col("text"), F.col("known"))).otherwise(F.col("text")))
+    others = F.filter(_spans(F.col("rest"), CANDIDATE, ""), lambda t: F.length(t["value"]) >= MIN_CHARS)
+    return out.select("doc_id", *KINDS,
+                      F.when(F.col("text").rlike(SIGN), others).otherwise(none).alias("others"))
 
 
 def _discovered(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, added)``: spans that reliable contexts reveal."""
     known = found.select(F.explode(F.concat(*KINDS)).alias("s")).select("s.context", "s.value", "s.kind", F.lit(1.0).alias("seed"))
-    others = found.where("doc_id is not null").select(F.explode("others").alias("s")).select(
+    others = found.where("doc_id is not null").select(F.explode("others").alias("s")).where("s.first").select(
         "s.context", "s.value", "s.kind", F.lit(0.0).alias("seed"))
     links = known.union(others).where("context != ''").groupBy("context", "value").agg(
         F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"), F.max("kind").alias("kind"))

@@ -59,6 +59,26 @@ def test_reliable_contexts_reveal_unseen_identifiers(forms):
     assert rows[41].spans == [] and len(rows[3].spans) == 1
 
 
+def test_reliable_contexts_reveal_whole_identifiers(documents):
+    labels = ("phone:", "phone1:", "phone2")
+    known = [f"{label} +49 30 55501{i:02} thanks" for label in labels for i in range(20)]
+    known += [f"contact: user{i}@mail.example thanks" for i in range(20)]
+    cases = {
+        "phone: (030) 5550100 thanks": "phone: <PHONE> thanks",
+        "phone: 030 555 0100, thanks": "phone: <PHONE>, thanks",
+        "phone: 030 / 555 - 0100\n2030 was": "phone: <PHONE>\n2030 was",
+        "phone1: 030 555 0100": "phone1: <PHONE>",
+        "phone2 030 555 0100": "phone2 <PHONE>",
+        "phone: +49 30 5550100 / 0171 5550100 thanks": "phone: <PHONE> / <PHONE> thanks",
+        "phone: 0171 5550100 / a@b.example": "phone: <PHONE> / <EMAIL>",
+        "contact: jane_at_mail_dot_example thanks": "contact: <EMAIL> thanks",
+        "contact: jane (at) mail (dot) example thanks": "contact: <EMAIL> thanks",
+        "contact: nobody for 030 555 0100": "contact: nobody for 030 555 0100",
+    }
+    rows = {r.doc_id: r.text for r in personal_data.redact(documents(known + list(cases))).collect()}
+    assert [rows[len(known) + i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_redaction_keeps_all_columns_and_the_other_text(forms):
     out = personal_data.redact(forms)
     texts = {r.doc_id: r.text for r in out.collect()}
