@@ -12,9 +12,9 @@ personal data, such as a form's label, thereby reveal identifiers that no
 pattern describes. They take the kind that the context usually introduces.
 
 Everything is built from DataFrame expressions and joins of small rows. Spans
-count code points from 0, with an exclusive end. Null texts have no spans; rows
-with a null id get the pattern spans only; rows that repeat a doc_id share the
-added spans. Extra columns are ignored, or kept when redacting.
+count code points from 0, with an exclusive end. Null texts have no spans. Spans
+belong to a doc_id and its text, so rows with a null id and rows that repeat an
+id get those of their own text. Extra columns are ignored, or kept when redacting.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def _without_known(text: Column, known: Column) -> Column:
 
 
 def with_pattern_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the spans of each kind, and in ``others`` what else looks like an identifier."""
+    """``doc_id``, a hash of the text, the spans of each kind, and in ``others`` what else looks like an identifier."""
     hints = {"email": "@", "ip": ".", "card": "", "phone": "+"}
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     none = F.array().cast(f"array<{SPAN}>")
@@ -126,14 +126,21 @@ def with_pattern_spans(docs: DataFrame) -> DataFrame:
     out = out.withColumn("known", F.concat(*KINDS))
     out = out.withColumn("rest", F.when(F.size("known") > 0, _without_known(F.col("text"), F.col("known"))).otherwise(F.col("text")))
     others = F.filter(_spans(F.col("rest"), CANDIDATE, ""), lambda t: F.length(t["value"]) >= MIN_CHARS)
-    return out.select("doc_id", *KINDS,
+    return out.select("doc_id", F.xxhash64("text").alias("text_hash"), *KINDS,
                       F.when(F.col("text").rlike(SIGN), others).otherwise(none).alias("others"))
 
 
+def _with_spans_of(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` with the other columns of ``spans`` for the same doc_id, null included, and text."""
+    spans = spans.withColumnsRenamed({"doc_id": "spans_id", "text_hash": "spans_hash"})
+    return rows.join(spans, F.col("doc_id").eqNullSafe(F.col("spans_id")) & (F.col("text_hash") == F.col("spans_hash")), "left") \
+        .drop("spans_id", "spans_hash")
+
+
 def _discovered(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc_id, added)``: spans that reliable contexts reveal."""
+    """``(doc_id, text_hash, added)``: spans that reliable contexts reveal."""
     known = found.select(F.explode(F.concat(*KINDS)).alias("s")).select("s.context", "s.value", "s.kind", F.lit(1.0).alias("seed"))
-    others = found.where("doc_id is not null").select(F.explode("others").alias("s")).where("s.first").select(
+    others = found.select(F.explode("others").alias("s")).where("s.first").select(
         "s.context", "s.value", "s.kind", F.lit(0.0).alias("seed"))
     links = known.union(others).where("context != ''").groupBy("context", "value").agg(
         F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"), F.max("kind").alias("kind"))
@@ -153,13 +160,12 @@ def _discovered(found: DataFrame, docs: DataFrame) -> DataFrame:
     sure = graph.join(scores, "value").groupBy("context").agg(
         (F.sum(F.col("n") * F.col("score")) / F.max("total")).alias("confidence")) \
         .where(F.col("confidence") >= MIN_CONFIDENCE).join(contexts, "context").select("context", "introduces")
-    return found.where("doc_id is not null").select("doc_id", F.explode("others").alias("s")) \
-        .select("doc_id", "s.*").join(sure, "context").groupBy("doc_id").agg(F.collect_set(F.struct(
+    return found.select("doc_id", "text_hash", F.explode("others").alias("s")) \
+        .select("doc_id", "text_hash", "s.*").join(sure, "context").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(
             "start", "end", F.col("introduces").alias("kind"))).alias("added"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans by pattern and all ``spans``, as (start, end, kind) in text order."""
+def _personal_data(docs: DataFrame) -> DataFrame:
     found = stored(with_pattern_spans(docs), "pattern-spans")
     plain = F.transform(F.concat(*KINDS), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
@@ -167,16 +173,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     none = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
-    return found.join(_discovered(found, docs), "doc_id", "left").select(
-        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
+    return _with_spans_of(found, _discovered(found, docs)).select(
+        "doc_id", "text_hash", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
         ordered(plain).alias("base"), ordered(F.concat(plain, F.coalesce("added", none))).alias("spans"))
 
 
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``base`` spans by pattern and all ``spans``, as (start, end, kind) in text order."""
+    return _personal_data(docs).drop("text_hash")
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with the same columns; each span of personal data becomes its kind in angle brackets."""
-    spans = stored(find_personal_data(docs).where("size(spans) > 0").groupBy("doc_id").agg(F.first("spans").alias("spans")), "personal-data")
+    spans = stored(_personal_data(docs).where("size(spans) > 0").groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans")), "personal-data")
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+                        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .withColumn("text_hash", F.xxhash64("text"))
     begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     piece = lambda text, done, s: F.when(s["start"] >= done["at"], F.concat(
         done["done"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
@@ -184,8 +196,8 @@ def redact(docs: DataFrame) -> DataFrame:
     text = F.aggregate("spans", begin, lambda done, s: F.struct(
         piece(F.col("text"), done, s).alias("done"), F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["done"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
-    cut = whole.join(spans.withColumnRenamed("doc_id", "id"), "id", "left") \
-        .select("document", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text).alias("text"))
+    cut = _with_spans_of(whole, spans).select(
+        "document", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text).alias("text"))
     return cut.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 

@@ -86,5 +86,14 @@ def test_redaction_keeps_all_columns_and_the_other_text(forms):
     assert texts[5] == "order 5 contact: <EMAIL> thanks" and texts[40] == "contact: <EMAIL> thanks"
 
 
+def test_rows_without_an_id_of_their_own_are_redacted_by_their_text(forms):
+    texts = {"a@b.example": "<EMAIL>", "write to a@b.example": "write to <EMAIL>", "nothing": "nothing",
+             "so contact: user7_at_mail_dot_example": "so contact: <EMAIL>"}
+    rows = [(i, t, "en", "made-up", -1) for i in (None, 3) for t in texts]
+    docs = forms.union(forms.sparkSession.createDataFrame(rows, forms.schema))
+    out = [(r.doc_id, r.text) for r in personal_data.redact(docs).where("n = -1").collect()]
+    assert sorted(out, key=str) == sorted([(i, t) for i in (None, 3) for t in texts.values()], key=str)
+
+
 def test_empty_table(documents):
     assert personal_data.find_personal_data(documents([]).where("false")).count() == 0
