@@ -33,7 +33,8 @@ MAX_DISTANCE = 28.47
 #: Makes the covariance of the closest three quarters consistent with that of a normal group (4 statistics).
 CONSISTENCY = 1.486
 #: Spread that every group may have in each statistic, so that uniform groups do not reject small differences.
-LEAST_SPREAD = (0.15, 0.05, 0.1, 0.15)
+#: The last lets repeated words alone reject a document from 41 % on in a group that has none.
+LEAST_SPREAD = (0.15, 0.05, 0.1, 0.12)
 
 _SPACE = r"\x20\x09-\x0D"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

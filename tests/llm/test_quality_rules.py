@@ -41,6 +41,17 @@ def test_rejects_outliers_and_keeps_ordinary_documents(documents):
     assert [rows[i].base_failed for i in range(168, 174)] == [False, False, True, True, True, True]
 
 
+def test_repetition_alone_makes_an_outlier_in_a_clean_group(documents):
+    rng = random.Random(7)
+    phrase = prose(rng, 9)
+    texts = [prose(rng, 200) for _ in range(150)]
+    texts += [" ".join([prose(rng, 200 - 9 * n)] + [phrase] * n) for n in (10, 6)]
+    rows = {r.doc_id: r for r in quality_rules.judge(documents(texts)).collect()}
+    assert [rows[i].n_repeat_words for i in (150, 151)] == [90, 54]
+    assert not rows[150].base_failed and not rows[150].kept and rows[151].kept
+    assert all(rows[i].kept for i in range(150))
+
+
 def test_distance_is_that_of_the_estimated_covariance(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(400, 4)) @ np.array([[1, .5, 0, 0], [0, 1, .3, 0], [0, 0, 1, .8], [0, 0, 0, 1]])
