@@ -35,7 +35,7 @@ from mailrisk.llm.words import byte_class, mix, window_hashes, word_hashes, word
 from mailrisk.sources.tables import read_table
 
 LONGEST = 4
-SHARD_BYTES = 8 << 20    # of text that one index covers
+SHARD_BYTES = 4 << 20    # of text that one index covers
 PAIR_BITS = 1 << 27      # of the table of frequent pairs: 16 MB at any size of corpus
 UNKNOWN = "und"
 _WORD = byte_class(r"[^\x20\x09.,;:!?\x0A-\x0D]")
@@ -52,7 +52,7 @@ def _coded(batch: pa.RecordBatch):
     lang_bytes, lang_offsets = text_bytes(pa.array(names, pa.string()))
     seeds = word_hashes(lang_bytes, lang_offsets[:-1], lang_offsets[1:], lower=False) if len(lang_bytes) else np.zeros(len(names), np.uint64)
     hashes = mix(word_hashes(data, start, end, lower=False) ^ (mix(seeds)[code[row]] if len(row) else np.zeros(0, np.uint64)))
-    breaks = np.concatenate([[0], np.cumsum(_BREAK[data])])
+    breaks = np.append(np.int32(0), np.cumsum(_BREAK[data], dtype=np.int32))
     follows = np.zeros(len(start), bool)
     follows[1:] = (row[1:] == row[:-1]) & (breaks[start[1:]] == breaks[end[:-1]])
     return hashes, follows, (data, start, end), code[row] if len(row) else row, names
