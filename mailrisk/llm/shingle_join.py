@@ -10,13 +10,15 @@ Two documents link when their sets of n-grams overlap by at least ``threshold``
    its band takes part in the next band too.
 2. Sets that share a key meet in a tile. Tiles with the same members count once,
    and large groups are split into tiles of block pairs.
-3. Each set is first checked against the earliest one that shares a tile, by an
+3. In a tile, each set is a hashed bitmap. ``(|A| + |B| - bits(A xor B)) / 2``
+   bounds the overlap from above. Most tiles only share a common phrase. Narrow
+   bitmaps show that, and sets without room for a link with any other leave the tile.
+4. Each remaining set is checked against the earliest one that shares a tile, by an
    exact intersection of the sorted n-gram arrays. That settles most groups.
-4. In tiles that still hold different components, each set is a hashed bitmap.
-   ``(|A| + |B| - bits(A xor B)) / 2`` bounds the overlap from above, and only
-   pairs with enough room are checked exactly. One sweep proposes just enough
-   pairs to join a tile up, the last one every pair between different components.
-   Copies are therefore never expanded into all pairs.
+5. In tiles that still hold different components, pairs with enough room by wider
+   bitmaps are checked exactly. One sweep proposes just enough pairs to join a tile
+   up, the last one every pair between different components. Copies are therefore
+   never expanded into all pairs.
 
 Null or empty texts have an empty set and link with nothing. Texts with fewer
 words than an n-gram count as one n-gram. A null document id is kept as a row
@@ -163,18 +165,25 @@ def _bitmaps(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         np.bitwise_xor.at(bits, begins[owner] + (mix(grams) & (width[owner] - 1).astype(np.uint64)).astype(np.int64), np.uint8(1))
         raw = np.packbits(bits).tobytes()
         maps = [raw[at // 8:(at + w) // 8] for at, w in zip(begins.tolist(), width.tolist())]
+        narrow = [_folded(m, len(m) // 32).tobytes() for m in maps]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(maps, pa.binary()),
-                                          batch.column("packed")], ["doc_id", "n", "bits", "packed"])
+                                          pa.array(narrow, pa.binary()), batch.column("packed")],
+                                         ["doc_id", "n", "bits", "narrow", "packed"])
+
+
+def _folded(bitmap: bytes, width: int) -> np.ndarray:
+    """A bitmap in ``width`` 64-bit numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width))
 
 
 def _same_width(maps: list[bytes]) -> np.ndarray:
     """Bitmaps as rows of the narrowest width; wider ones are folded."""
     width = min(map(len, maps)) // 8
-    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, width)) for m in maps])
+    return np.stack([_folded(m, width) for m in maps])
 
 
-def _room(bits: np.ndarray, size: np.ndarray, one: int, others: np.ndarray, t: Fraction) -> np.ndarray:
-    """Whether the bitmaps leave room for enough overlap between ``one`` and each of ``others``."""
+def _room(bits: np.ndarray, size: np.ndarray, one: int | np.ndarray, others: np.ndarray, t: Fraction) -> np.ndarray:
+    """Whether the bitmaps leave room for enough overlap between ``one``, or its items, and each of ``others``."""
     apart = np.bitwise_count(bits[others] ^ bits[one]).sum(1, dtype=np.int64)
     total = size[others] + size[one]
     shared = (total - apart) // 2
@@ -204,24 +213,66 @@ def _tile_pairs(comp: np.ndarray, size: np.ndarray, bits: np.ndarray, t: Fractio
         yield np.full(len(near), one), near
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of complete tiles from sorted batches, and where each tile begins."""
+    def begins(table):
+        key = np.stack([table.column(c).to_numpy() for c in ("tile", "lo", "hi")], 1)
+        return np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1])
+
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        first = begins(held)
+        if len(first) > 1:
+            yield held.slice(0, first[-1]), first[:-1]
+            held = held.slice(first[-1])
+    if held is not None and held.num_rows:
+        yield held, np.zeros(1, np.int64)
+
+
+def _has_company(last: np.ndarray, size: np.ndarray, bits: np.ndarray, t: Fraction) -> np.ndarray:
+    """Which sets have room for a link with another one of their tile; ``last`` is the tile's end."""
+    found, left, step = np.zeros(len(size), bool), np.arange(len(size)), 1
+    while len(left := left[left + step < last[left]]):
+        open_ = left[~(found[left] & found[left + step])]
+        for at in range(0, len(open_), 1 << 16):
+            one = open_[at:at + (1 << 16)]
+            near = one[_room(bits, size, one, one + step, t)]
+            found[near] = found[near + step] = True
+        step += 1
+    return found
+
+
+def _without_loners(batches: Iterator[pa.RecordBatch], t: Fraction) -> Iterator[pa.RecordBatch]:
+    """The tiles without sets that cannot link with any other of the same tile."""
+    for table, first in _whole_tiles(batches):
+        count = np.diff(np.append(first, table.num_rows))
+        maps, size = table.column("narrow").to_pylist(), table.column("n").to_numpy()
+        width = np.fromiter(map(len, maps), np.int64, len(maps)) // 8
+        least = np.repeat(np.minimum.reduceat(width, first), count)
+        last = np.repeat(first + count, count)
+        kept = np.zeros(len(maps), bool)
+        for w in np.unique(least):  # tiles whose bitmaps are compared at the same width
+            rows = np.flatnonzero(least == w)
+            bits = np.stack([_folded(maps[i], w) for i in rows])
+            end = np.searchsorted(rows, last[rows])
+            kept[rows] = _has_company(end, size[rows], bits, t)
+        yield from table.select(["tile", "lo", "hi", "doc_id"]).filter(pa.array(kept)).combine_chunks().to_batches()
+
+
 def _sweep(batches: Iterator[pa.RecordBatch], t: Fraction, forest: bool) -> Iterator[pa.RecordBatch]:
     """Compares the sets of each tile by their bitmaps."""
-    held = list(batches)
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    tile, lo, hi, doc, comp, size = (table.column(c).to_numpy() for c in ("tile", "lo", "hi", "doc_id", "component", "n"))
-    maps = table.column("bits").to_pylist()
-    order = np.lexsort((doc, hi, lo, tile))
-    key = np.stack([tile, lo, hi], 1)[order]
-    begins = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
-    pairs = [np.zeros((0, 2), np.int64)]
-    for rows in np.split(order, begins):
-        if len(rows) > 1:
-            bits = _same_width([maps[i] for i in rows])
-            pairs += [doc[rows[np.stack(p, 1)]] for p in _tile_pairs(comp[rows], size[rows], bits, t, forest)]
-    distinct = np.unique(np.sort(np.concatenate(pairs), 1), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(distinct[:, 0]), pa.array(distinct[:, 1])], ["a", "b"])
+    for table, first in _whole_tiles(batches):
+        doc, comp, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "n"))
+        maps = table.column("bits").to_pylist()
+        pairs = [np.zeros((0, 2), np.int64)]
+        for rows in np.split(np.arange(len(doc)), first[1:]):
+            if len(rows) > 1:
+                bits = _same_width([maps[i] for i in rows])
+                pairs += [doc[rows[np.stack(p, 1)]] for p in _tile_pairs(comp[rows], size[rows], bits, t, forest)]
+        distinct = np.unique(np.sort(np.concatenate(pairs), 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct[:, 0]), pa.array(distinct[:, 1])], ["a", "b"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch], length: int, t: Fraction) -> Iterator[pa.RecordBatch]:
@@ -257,7 +308,11 @@ def _proposed(tiles: DataFrame, sets: DataFrame, links: DataFrame, t: Fraction,
     placed = tiles.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rows = placed.join(mixed.select("tile"), "tile").join(sets.select("doc_id", "n", "bits"), "doc_id")
-    return rows.repartition("tile", "lo", "hi").mapInArrow(partial(_sweep, t=t, forest=forest), "a long, b long").distinct()
+    return _by_tile(rows).mapInArrow(partial(_sweep, t=t, forest=forest), "a long, b long").distinct()
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile", "lo", "hi").sortWithinPartitions("tile", "lo", "hi", "doc_id")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -293,8 +348,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8) ->
                    "set-tiles")
     wanted = tiles.select("doc_id").distinct()
     packed = named.mapInArrow(packed_texts, "doc_id long, packed binary").join(wanted.join(firsts, "doc_id"), "doc_id")
-    bitmaps = packed.mapInArrow(partial(_bitmaps, length=length), "doc_id long, n long, bits binary, packed binary")
+    bitmaps = packed.mapInArrow(partial(_bitmaps, length=length), "doc_id long, n long, bits binary, narrow binary, packed binary")
     sets = stored(bitmaps, "candidate-sets")
+    tiles = stored(_by_tile(tiles.join(sets.select("doc_id", "n", "narrow"), "doc_id"))
+                   .mapInArrow(partial(_without_loners, t=t), tiles.schema), "linkable-tiles")
 
     links = _links(_earliest_partners(tiles), sets, length, t)
     for forest in (True, False):
