@@ -19,6 +19,8 @@ id get those of their own text. Extra columns are ignored, or kept when redactin
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +52,51 @@ MIN_CHARS = 5        # of a candidate; no kind has shorter identifiers
 CONTEXT_CHARS = 64   # before a span, in which its context is looked for
 #: The word before the end, and known identifiers listed in between.
 CONTEXT = rf"(?<![^{_SPACE}])({_WORD}++)[{_SPACE}]*+((?:{_KNOWN}++[{_SPACE}]*+(?:[/,;&|-]++[{_SPACE}]*+)?+)*+)$"
+RUN = 256            # numbers that are summed up as one block
+BLOCK = 2048         # characters that a text is cut from
 ROUNDS = 3
 MIN_SEEDS = 5        # known identifiers that a context needs
 MIN_CONFIDENCE = 0.8
 SPAN = "struct<start:bigint,end:bigint,kind:string,value:string,context:string,first:boolean>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of the numbers, the sum or maximum of all before it, from 0.
+
+    Arrays only grow by being copied, so this goes by blocks: long arrays take little more than linear time.
+    """
+    zero = F.array(F.lit(0).cast("long"))
+    grown = lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x)))
+    blocks = _let(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(RUN)), lambda at: F.slice(v, at + 1, RUN)))
+    return _let(F.transform(blocks, lambda block: F.aggregate(block, zero, grown)), lambda runs: F.flatten(F.zip_with(
+        runs, F.slice(F.aggregate(runs, zero, lambda done, run: grown(done, F.element_at(run, -1))), 1, F.size(runs)),
+        lambda run, before: F.transform(F.slice(run, 1, F.size(run) - 1), lambda x: join(x, before)))))
+
+
+def _pieces(text: Column, ranges: Column) -> Column:
+    """The parts of ``text`` from ``start`` to ``end``, cut from blocks, as each cut counts characters from the front."""
+    def cut(blocks: Column, r: Column) -> Column:
+        first = F.floor(r["start"] / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(r["end"] / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, (r["start"] % BLOCK + 1).cast("int"), (r["end"] - r["start"]).cast("int"))
+    return _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)), lambda blocks: F.transform(ranges, lambda r: cut(blocks, r)))
+
+
+def _replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``by(span, reached)`` for each of the ordered spans; ``reached`` is where the spans before it end."""
+    reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    kept = F.zip_with(spans, reached, lambda s, r: F.struct(r.alias("start"), F.greatest(s["start"], r).alias("end"), by(s, r).alias("then")))
+    rest = F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("start"), F.length(text).cast("long").alias("end"), F.lit("").alias("then"))
+    return _let(F.concat(kept, F.array(rest)), lambda parts: F.array_join(
+        F.zip_with(_pieces(text, parts), parts, lambda piece, part: F.concat(piece, part["then"])), ""))
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches with their positions: what lies between matches gives the distance.
 
@@ -69,14 +110,11 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
         b["gap"].alias("gap"), F.length(value).cast("long").alias("length"), value.alias("value"),
         F.lower(F.regexp_extract(b["text"], CONTEXT, 1)).alias("context"),
         (F.regexp_extract(b["text"], CONTEXT, 2) == "").alias("first")))
-    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(pairs, start, lambda done, p: F.struct(
-        (done["at"] + p["gap"] + p["length"]).alias("at"),
-        F.concat(done["spans"], F.array(F.struct(
-            (done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["length"]).alias("end"),
-            F.lit(kind).alias("kind"), p["value"].alias("value"), p["context"].alias("context"), p["first"].alias("first")))).alias("spans")),
-        lambda done: done["spans"])
+    placed = lambda p, at: F.struct(
+        (at + p["gap"]).alias("start"), (at + p["gap"] + p["length"]).alias("end"),
+        F.lit(kind).alias("kind"), p["value"].alias("value"), p["context"].alias("context"), p["first"].alias("first"))
+    return _let(F.filter(pairs, lambda p: p["value"].isNotNull()), lambda ps: F.zip_with(
+        ps, _running(F.transform(ps, lambda p: p["gap"] + p["length"]), lambda a, b: a + b), placed))
 
 
 def _luhn(value: Column) -> Column:
@@ -104,13 +142,8 @@ def _valid_spans(text: Column, kind: str) -> Column:
 
 def _without_known(text: Column, known: Column) -> Column:
     """``text`` with the characters of ``known`` spans masked, so that all others keep their positions."""
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    part = lambda start, end: F.substring(text, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
-    return F.aggregate(F.array_sort(known), begin, lambda done, s: F.struct(
-        F.concat(done["done"], part(done["at"], s["start"]), F.repeat(
-            F.lit("\x1A"), F.greatest(s["end"] - F.greatest(done["at"], s["start"]), F.lit(0)).cast("int"))).alias("done"),
-        F.greatest(done["at"], s["end"]).alias("at")),
-        lambda done: F.concat(done["done"], part(done["at"], F.length(text).cast("long"))))
+    return _replaced(text, F.array_sort(known), lambda s, reached: F.repeat(
+        F.lit("\x1A"), F.greatest(s["end"] - F.greatest(reached, s["start"]), F.lit(0)).cast("int")))
 
 
 def with_pattern_spans(docs: DataFrame) -> DataFrame:
@@ -189,13 +222,8 @@ def redact(docs: DataFrame) -> DataFrame:
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
                         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .withColumn("text_hash", F.xxhash64("text"))
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    piece = lambda text, done, s: F.when(s["start"] >= done["at"], F.concat(
-        done["done"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-        F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))).otherwise(done["done"])
-    text = F.aggregate("spans", begin, lambda done, s: F.struct(
-        piece(F.col("text"), done, s).alias("done"), F.greatest(done["at"], s["end"]).alias("at")),
-        lambda done: F.concat(done["done"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
+    text = _replaced(F.col("text"), F.col("spans"), lambda s, reached: F.when(
+        s["start"] >= reached, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise(""))
     cut = _with_spans_of(whole, spans).select(
         "document", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text).alias("text"))
     return cut.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])

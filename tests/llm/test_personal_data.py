@@ -1,5 +1,7 @@
 import hashlib
 import re
+import time
+from itertools import accumulate
 
 import pytest
 
@@ -95,5 +97,18 @@ def test_rows_without_an_id_of_their_own_are_redacted_by_their_text(forms):
     assert sorted(out, key=str) == sorted([(i, t) for i in (None, 3) for t in texts.values()], key=str)
 
 
+def test_time_does_not_grow_with_the_square_of_the_matches(documents):
+    addresses = [f"10.{i // 62500}.{i // 250 % 250}.{i % 250}" for i in range(100_000)]
+    docs = documents([" é ".join(addresses), "a@b.example " * 20_000])
+    begun = time.monotonic()
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert rows[0].n_ip == 100_000 and rows[1].n_email == 20_000
+    ends = list(accumulate(len(a) + 3 for a in addresses))
+    assert [(s.start, s.end) for s in rows[0].base] == [(end - 3 - len(a), end - 3) for a, end in zip(addresses, ends)]
+    texts = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert texts[0] == " é ".join(["<IP>"] * 100_000) and texts[1] == "<EMAIL> " * 20_000
+    assert time.monotonic() - begun < 120  # about 20 seconds; hours if each match moved all earlier ones
+
+
 def test_empty_table(documents):
     assert personal_data.find_personal_data(documents([]).where("false")).count() == 0
