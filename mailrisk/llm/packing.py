@@ -8,8 +8,8 @@ packed into sequences whose length is a power of two, which need no padding.
 
 Each task packs its own partition and holds a bounded number of waiting pieces,
 so memory does not grow with the input. Sequence ids are unique across tasks. A
-null text is an empty document and still gets its end id. Extra columns are
-ignored.
+null text is an empty document and still gets its end id. Rows with a null or
+repeated doc_id are packed like any other. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -29,14 +29,14 @@ from mailrisk.llm.tables import text_slices
 from mailrisk.llm.token_ids import tokenizer_file, worker_encoder
 from mailrisk.sources.tables import read_table
 
-WAITING = 512  # pieces that a task chooses from
+WAITING = 512  # pieces that a task chooses from, or more if they are too short to fill a sequence
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
 @dataclass(frozen=True)
 class Limits:
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss: int = 2048
 
 
@@ -122,7 +122,7 @@ def _pack(batches: Iterator[pa.RecordBatch], source: Broadcast, limits: Limits)
         quiet = batch.column("quiet").to_pylist()
         packer.add([Piece(doc, 0, ids[e - n:e].copy(), int(n), q or 0)
                     for doc, n, e, q in zip(batch.column("doc_id").to_pylist(), length, ends, quiet)])
-        while len(packer.waiting) > WAITING:
+        while len(packer.waiting) > WAITING and packer.needs[:, 0].sum() >= limits.tokens:
             packer.fill_one()
         if packer.rows:
             yield placed()
@@ -144,5 +144,5 @@ def pack(docs: DataFrame, source: Broadcast, limits: Limits = Limits(), quiet: s
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens and 256 pieces."""
+    """All documents in sequences of at most 2048 tokens."""
     return pack(read_table(spark, data_dir, "documents"), tokenizer_file(spark))

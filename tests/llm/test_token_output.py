@@ -83,6 +83,13 @@ def test_documents_leave_almost_no_padding(spark, documents, expected):
     assert sum(lengths) == sum(map(len, expected)) and all(n & (n - 1) == 0 for n in lengths)
 
 
+def test_short_documents_fill_whole_sequences(spark, documents):
+    rows = packing.pack(documents(["hello world"] * 6000), token_ids.tokenizer_file(spark)).groupBy("sequence_id").sum("length").collect()
+    lengths = [r[1] for r in rows]
+    assert sum(lengths) == 18_000 and all(n & (n - 1) == 0 for n in lengths)
+    assert lengths.count(2048) >= 6  # three partitions end in shorter ones
+
+
 def test_empty_tables(spark, documents, tmp_path):
     docs = documents([]).where("false")
     source = token_ids.tokenizer_file(spark)
