@@ -236,8 +236,9 @@ def _has_company(last: np.ndarray, size: np.ndarray, bits: np.ndarray, t: Fracti
     found, left, step = np.zeros(len(size), bool), np.arange(len(size)), 1
     while len(left := left[left + step < last[left]]):
         open_ = left[~(found[left] & found[left + step])]
-        for at in range(0, len(open_), 1 << 16):
-            one = open_[at:at + (1 << 16)]
+        lot = max(1, SLICE_BYTES // (8 * bits.shape[1]))  # pairs whose bitmaps are held at once
+        for at in range(0, len(open_), lot):
+            one = open_[at:at + lot]
             near = one[_room(bits, size, one, one + step, t)]
             found[near] = found[near + step] = True
         step += 1
