@@ -58,6 +58,8 @@ OUTPUT_ROWS = 256
 OUTPUT_BYTES = 64 << 20
 
 _SURROGATE = re.compile("[\ud800-\udfff]")
+_EOL = re.compile(rb"\r\n|\r")
+_HEADER = re.compile(rb"From |[\x21-\x39\x3b-\x7e]*:|[\t ]")
 
 
 class _Tokens(HTMLParser):
@@ -135,26 +137,67 @@ def _leaf(part, multipart: bool) -> dict | None:
     }
 
 
-def _parsed(content: bytes):
-    """The message's part tree, or its headers over one plain body if parts nest too deep to parse."""
-    try:
-        return email.message_from_binary_file(io.BytesIO(content))
-    except RecursionError:
-        return email.parser.BytesParser().parse(io.BytesIO(content), headersonly=True)
+def _nested_parts(content: bytes):
+    """The leaf parts of a message whose parts nest too deep for the parser, in walk order.
+
+    One pass over the lines, with the boundaries of all open parts. A line that is a
+    boundary ends every part inside its own; of equal boundaries the outermost counts.
+    """
+    lines = _EOL.sub(b"\n", content).split(b"\n")
+    open_parts: dict[bytes, int] = {}  # boundary -> depth, outermost first
+    head: list[bytes] | None = []      # header lines of the part that has begun
+    message, body = None, None         # the leaf that is being read
+
+    def leaf():
+        if message is not None:
+            message.set_payload(b"\n".join(body).decode("ascii", "surrogateescape"))
+            yield message
+
+    for line in [*lines, None]:
+        mark = line.rstrip(b" \t") if line is not None and line.startswith(b"--") else None
+        ends = mark is not None and mark not in open_parts and mark.endswith(b"--") and mark[:-2] in open_parts
+        if line is None or ends or mark in open_parts:
+            yield from leaf()
+            message = None
+            if line is None:
+                return
+            while next(reversed(open_parts)) != (mark[:-2] if ends else mark):
+                open_parts.popitem()
+            if ends:
+                open_parts.popitem()
+            head = None if ends else []
+        elif head is not None:
+            if line and _HEADER.match(line):
+                head.append(line)
+                continue
+            part = email.parser.BytesParser().parsebytes(b"\n".join([*head, b"", b""]), headersonly=True)
+            head, boundary = None, part.get_boundary()
+            if part.get_content_maintype() == "multipart" and boundary is not None:
+                open_parts.setdefault(b"--" + boundary.encode("ascii", "surrogateescape"), len(open_parts))
+            elif part.get_content_maintype() == "message":
+                head = []  # the enclosed message's own headers follow
+            else:
+                message, body = part, [line] if line else []
+        elif message is not None:
+            body.append(line)
 
 
 def decode_message(content: bytes) -> dict:
     """Decode one message; line endings are normalised to LF by the binary-file parser.
 
-    Whatever can be recovered is returned, so no message escapes scoring: a body
-    that cannot be taken apart is read as a single part.
+    Whatever can be recovered is returned, so no message escapes scoring. Parts are
+    found however deep they nest.
     """
     try:
-        msg = _parsed(content)
+        try:
+            msg = email.message_from_binary_file(io.BytesIO(content))
+            multipart, leaves = msg.is_multipart(), list(msg.walk())
+        except RecursionError:
+            msg = email.parser.BytesParser().parse(io.BytesIO(content), headersonly=True)
+            multipart, leaves = True, _nested_parts(content)
         headers = [{"name": _storable(k.lower()), "value": _storable(str(v))} for k, v in msg.items()]
-        multipart = msg.is_multipart()
         if multipart:
-            parts = [p for p in (_leaf(x, True) for x in msg.walk()) if p is not None]
+            parts = [p for p in (_leaf(x, True) for x in leaves) if p is not None]
         else:
             leaf = _leaf(msg, False)
             parts = [leaf] if leaf is not None else []
