@@ -103,7 +103,7 @@ PERCENT_CODES: tuple[str, ...] = ("%20", "%3d", "%2f", "%3a", "%40")
 
 # Indicator patterns used by ingest (all case-sensitive).
 ADDRESS_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
-URL_PATTERN = r"https?://[^\s\)>\]<\"']+"
+URL_PATTERN = r"https?://[^\s\x1c-\x1f\)>\]<\"']+"
 IP_PATTERN = r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b"
 
 # Risk levels, highest first: a score at or above the bound gets the level.

@@ -7,6 +7,7 @@ Unicode classes, and only LF ends a line.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark import SparkContext
@@ -41,8 +42,7 @@ def py_regex(pattern: str) -> str:
 
 def literal_prefix(pattern: str) -> str:
     """The literal text every match of a pattern starts with (after a leading word boundary)."""
-    import re
-    m = re.match(r"(?:\\b)?([a-z0-9 ]+)", pattern)
+    m = None if "|" in pattern else re.match(r"(?:\\b)?((?:[a-z0-9 ](?![?*{]))+)", pattern)
     return m.group(1) if m else ""
 
 

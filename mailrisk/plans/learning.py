@@ -70,9 +70,19 @@ def train_classifier(training: DataFrame, reg_param: float = 0.01):
     return assembler, model
 
 
+def has_both_labels(training: DataFrame) -> bool:
+    """Whether there is anything to learn: phish as well as legitimate messages."""
+    return training.select("label").distinct().count() == 2
+
+
 def phish_probabilities(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(message_id, p_phish)`` for every row, from a model fitted on the training labels."""
+    """``(message_id, p_phish)`` for every row, from a model fitted on the training labels.
+
+    Without training labels of both kinds the fixed score, as a share of 100, stands in.
+    """
     training = labelled(rows, labels).where(is_training(F.col("message_id")))
+    if not has_both_labels(training):
+        return rows.select("message_id", (F.col("score") / 100).alias("p_phish"))
     assembler, model = train_classifier(training)
     scored = model.transform(assembler.transform(rows))
     return scored.select("message_id", vector_to_array("probability")[1].alias("p_phish"))
@@ -109,9 +119,9 @@ def fit_rule_weights(training: DataFrame, reg_param: float = 0.01,
 
 
 def learned_weights(spark: SparkSession, rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(rule_no, name, weight)`` fitted on the training labels."""
+    """``(rule_no, name, weight)`` fitted on the training labels; the fixed weights without labels of both kinds."""
     training = labelled(rows, labels).where(is_training(F.col("message_id")))
-    weights = fit_rule_weights(training)
+    weights = fit_rule_weights(training) if has_both_labels(training) else [float(w) for _, w in config.RULE_CATALOG]
     return spark.createDataFrame(
         [(i, n, w) for i, (n, w) in enumerate(zip(config.RULE_NAMES, weights), start=1)],
         "rule_no int, name string, weight double")

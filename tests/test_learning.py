@@ -46,6 +46,16 @@ def test_learned_weights_rank_held_out_messages_as_well_as_the_fixed_ones(spark,
     assert auc([(r.new, r.y) for r in h]) >= auc([(r.fired_weight, r.y) for r in h]) - 0.01
 
 
+def test_fixed_score_and_weights_stand_in_without_labels_of_both_kinds(spark):
+    # Made-up messages.
+    rows = spark.createDataFrame([(i, *[0.0] * N_RULES, 0.0, float(i)) for i in (1, 2, 50)],
+                                 ", ".join(["message_id long"] + [f"{c} double" for c in RULE_COLUMNS] + ["fired_weight double", "score double"]))
+    for given in ([], [(1, "legit"), (2, "legit")], [(1, "unsure")]):
+        labels = spark.createDataFrame(given, "message_id long, label string")
+        assert {tuple(r) for r in phish_probabilities(rows, labels).collect()} == {(1, 0.01), (2, 0.02), (50, 0.5)}
+        assert [r.weight for r in learned_weights(spark, rows, labels).orderBy("rule_no").collect()] == [w for _, w in config.RULE_CATALOG]
+
+
 def test_weights_follow_the_rules_that_separate_labels(spark):
     # Made-up training rows: rule 1 fires on every phish, rule 2 on a few of each, others never.
     rows = []
