@@ -214,10 +214,10 @@ def batch_summary_files(spark: SparkSession, root: str, lines: DataFrame, out_di
 
     cfg = detection_config(spark, lines)
     raw = eml_files.as_raw_mail(eml_files.scan_eml(spark, root))
+    if raw.select("file_path").isEmpty():
+        return None
     summary = summary_rows(analyses(raw, cfg)).drop("message_id")
     path = f"{out_dir}/summary_csv"
-    if summary.isEmpty():
-        return None
     options = dict(header=True, escape='"', emptyValue="", encoding="UTF-8",
                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     summary.write.options(**options).csv(path)
