@@ -77,6 +77,34 @@ def rule_precision_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                       _ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
+def recall_by_reason(spark: SparkSession, verdicts: DataFrame, labels: DataFrame, reasons: DataFrame) -> DataFrame:
+    """How often each rule fires on phish that analysts recognised by its indicator.
+
+    ``verdicts`` has a message_id and its ``detection_results``, ``reasons`` what convinced the
+    analyst of a label row. Only reasons of a message's current label count, and only phish
+    with a reason. ``recall`` is the share of cited phish on which the rule fired, ``decisive``
+    the share of the rule's firings on phish that an analyst cited too.
+    """
+    current = current_labels(labels).where(F.col("label") == "phish")
+    cited = reasons.join(current.select("message_id", "analyst", "labeled_at"), ["message_id", "analyst", "labeled_at"]) \
+        .groupBy("message_id").agg(F.collect_set(F.upper(normalised_label("reason"))).alias("reasons"))
+    v = verdicts.join(cited, "message_id").select("reasons", F.inline("detection_results"))
+    named = F.array_contains("reasons", F.upper("name"))
+    counts = v.groupBy("rule_no").agg(
+        F.count_if(named).alias("cited"), F.count_if("triggered").alias("fired"),
+        F.count_if(named & F.col("triggered")).alias("caught"))
+    catalog = spark.createDataFrame([(i, name) for i, name in enumerate(config.RULE_NAMES, 1)], "rule_no int, name string")
+    return catalog.join(counts, "rule_no", "left").fillna(0, ["cited", "fired", "caught"]).select(
+        "rule_no", "name", "cited", "fired", "caught", _ratio(F.col("caught"), F.col("cited")).alias("recall"),
+        _ratio(F.col("caught"), F.col("fired")).alias("decisive"))
+
+
+def rule_recall_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of each rule on the phish that analysts recognised by that rule's indicator."""
+    return recall_by_reason(spark, corpus_analyses(spark, data_dir).select("message_id", "detection_results"),
+                            read_table(spark, data_dir, "analyst_labels"), read_table(spark, data_dir, "label_reasons"))
+
+
 THRESHOLD_STEP = 5
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailrisk import config
-
-from mailrisk.sources.rule_lists import load_rule_lists
+from mailrisk.operators import ingest
+from mailrisk.plans.analysis import scored_messages
+from mailrisk.sources.rule_lists import detection_config, load_rule_lists, read_list_files
 from mailrisk.sources.tables import read_table
 
 
@@ -15,6 +17,19 @@ def load_rule_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_rule_lists(spark, read_table(spark, data_dir, "rule_lists"))
 
 
+def keyword_file_impact(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Each message's score and level with the keywords of a list file, and with the default ones.
+
+    The default keywords also stand in for a file that is missing, unreadable or without
+    entries. Messages are decoded once for both scores.
+    """
+    messages = ingest.ingest(raw)
+    first = scored_messages(messages, detection_config(spark, read_list_files(spark, {"keywords": path}))).select(
+        *messages.columns, F.col("score").alias("file_score"), F.col("risk_level").alias("file_level"))
+    return ingest.distinct_messages(scored_messages(first).select(
+        "message_id", "file_score", "file_level", F.col("score").alias("default_score"), F.col("risk_level").alias("default_level")))
+
+
 # DuckDB SQL stating the cleaned rule lists, with the default keywords for an empty keyword list.
 _DEFAULTS = ", ".join(f"({i}, '{k}')" for i, k in enumerate(config.DEFAULT_KEYWORDS, start=1))
 

@@ -48,7 +48,7 @@ def read_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     frames = []
     for name, path in paths.items():
         try:
-            text = spark.read.text(path, wholetext=True)
+            text = spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true").text(path, wholetext=True)
             text.schema  # resolves the path now; a missing file raises here
         except Exception:
             continue
