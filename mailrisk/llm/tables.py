@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 
 from mailrisk.session import new_output_dir
 
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE_BYTES = 2 << 20  # text that one vectorised step holds at a time
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts that the JVM and a Python worker each hold outside the heap to hand them over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
+}
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -25,12 +29,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_dir(spark, job)
-    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
+    for name, value in _WHILE_WRITING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
