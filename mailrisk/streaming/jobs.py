@@ -8,6 +8,8 @@ its progress in a checkpoint folder, so a stopped job restarts where it left off
   state, so there is no limit on how late a first delivery or a replay may come.
 * Hourly and daily summaries keep one compact row per message the same way, then
   compute the days anew that a batch touched, however old they are.
+* Sender bursts rest on the pace of each domain. A late message also changes the pace of
+  the eight days after it, so those are computed anew too.
 * Gateway scores and missed phish are aggregates in streaming state; each batch upserts
   the messages it changed.
 
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailrisk import config, schemas
 from mailrisk.config import DetectionConfig
 from mailrisk.functions import columns as C
-from mailrisk.operators import ingest, scoring
+from mailrisk.operators import ingest, pace, scoring
 from mailrisk.operators.arrival_log import BATCH, DAY, append_new, overwrite_folders, read_log
 from mailrisk.operators.upsert import merge_batch, read_keyed_table
 from mailrisk.plans.analysis import scored_messages
@@ -37,6 +39,8 @@ SCORES = ("message_id long, file_name string, mailbox string, received_at timest
           "score int, risk_level string, fired array<string>")
 REJECTS = "message_id long, file_path string, mailbox string, received_at timestamp, ingested_at timestamp"
 SUMMARISED = "message_id long, mailbox string, sender_domain string, received_at timestamp, score int"
+SENT = "message_id long, sender_domain string, received_at timestamp"
+PACE = f"sender_domain string, received_at timestamp, recent long, earlier long, {DAY} int"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -144,6 +148,29 @@ def start_mailbox_daily_upsert(spark: SparkSession, landing: str, table: str, ch
     return _start_summary(spark, landing, table, checkpoint, cfg, daily, files_per_batch)
 
 
+def start_sender_bursts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Keeps current how much each sender domain writes; see :func:`read_sender_bursts`.
+
+    The messages lie in a table beside ``table`` whose name ends in ``_messages``.
+    """
+    def write(raw: DataFrame, batch: int) -> None:
+        session, messages = raw.sparkSession, f"{table}_messages"
+        days = append_new(session, ingest.ingest(raw), messages, SENT, batch)
+        changed = {day + later for day in days for later in range(pace.HISTORY_DAYS + 1)}
+        needed = {day - back for day in changed for back in range(pace.HISTORY_DAYS + 1)}
+        known = read_log(session, messages, SENT).where(F.col(DAY).isin(needed) & (F.col(BATCH) <= batch))
+        day = F.unix_date(C.utc_day(F.col("received_at")))
+        # Every time of a day is stored, not only surging ones, so a corrected day always replaces its folder.
+        overwrite_folders(pace.sending_pace(known).withColumn(DAY, day).where(F.col(DAY).isin(changed)), table, DAY)
+    return _start(read_landing(spark, landing, files_per_batch=files_per_batch), write, checkpoint)
+
+
+def read_sender_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """Bursts of mail per sender domain, as far as mail has arrived."""
+    return pace.bursts(spark.read.schema(PACE).parquet(table))
+
+
 def start_gateway_rescore(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           cfg: DetectionConfig = config.DEFAULT_CONFIG,
                           files_per_batch: int | None = None) -> StreamingQuery:
