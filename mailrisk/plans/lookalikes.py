@@ -30,12 +30,20 @@ def deletion_forms(text: Column) -> Column:
 
 
 def similar_domains(originals: DataFrame, others: DataFrame) -> DataFrame:
-    """(original, lookalike, distance) for all pairs of different domains within two edits."""
-    left = originals.select("original", F.explode(deletion_forms(F.col("original"))).alias("form"))
-    right = others.select("lookalike", F.explode(deletion_forms(F.col("lookalike"))).alias("form"))
-    distance = F.levenshtein("original", "lookalike", 2)
-    return left.join(right, "form").where("original <> lookalike").select("original", "lookalike").distinct() \
-        .withColumn("distance", distance).where("distance >= 1")
+    """(original, lookalike, distance) for all pairs of different domains within two edits.
+
+    Neither table repeats a domain; their further columns follow the distance. A domain has
+    hundreds of forms, so they are sorted and merged, never held whole by one process.
+    """
+    left = originals.withColumn("original_key", F.xxhash64("original"))
+    right = others.withColumn("lookalike_key", F.xxhash64("lookalike"))
+    forms = lambda table, key, domain: table.select(key, F.explode(deletion_forms(F.col(domain))).alias("form"))
+    pairs = forms(left, "original_key", "original").hint("merge").join(forms(right, "lookalike_key", "lookalike"), "form") \
+        .select("original_key", "lookalike_key").distinct()
+    further = [c for c in originals.columns + others.columns if c not in ("original", "lookalike")]
+    return pairs.hint("merge").join(left, "original_key").hint("merge").join(right, "lookalike_key") \
+        .withColumn("distance", F.levenshtein("original", "lookalike", 2)).where("distance >= 1") \
+        .select("original", "lookalike", "distance", *further)
 
 
 def imitated_senders(analyses: DataFrame) -> DataFrame:
@@ -46,8 +54,7 @@ def imitated_senders(analyses: DataFrame) -> DataFrame:
         F.min("received_at").alias("seen_since"), F.count(F.lit(1)).alias("messages"), F.max("score").alias("max_score")))
     originals = domains.where("wrote_since is not null").select(F.col("domain").alias("original"), F.col("wrote_since").alias("original_since"))
     others = domains.select(F.col("domain").alias("lookalike"), F.col("seen_since").alias("lookalike_since"), "messages", "max_score")
-    return similar_domains(originals, others).join(originals, "original").join(others, "lookalike") \
-        .where("lookalike_since > original_since") \
+    return similar_domains(originals, others).where("lookalike_since > original_since") \
         .select("original", "lookalike", "distance", "original_since", "lookalike_since", "messages", "max_score")
 
 

@@ -52,6 +52,12 @@ def test_similar_domains_are_all_pairs_within_two_edits(spark):
     assert sorted(map(tuple, found)) == sorted((a, b, distance(a, b)) for a, b in product(names, names) if 1 <= distance(a, b) <= 2)
 
 
+def test_forms_of_domains_are_not_collected(spark):
+    domains = spark.createDataFrame([("bank.example",)], "original string")
+    plan = lookalikes.similar_domains(domains, domains.withColumnRenamed("original", "lookalike"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_only_later_domains_imitate(spark):
     rows = [(1, "bank.example", ["https"], 1, 10), (2, "bank.example", ["user@Bamk.Example:80", "bamk.example"], 2, 60),
             (3, "bamk.example", [], 3, 20), (4, "bank.example", ["bonk.example"], 1, 0), (5, None, None, 0, 99)]
