@@ -28,27 +28,36 @@ def message_indicators():
         named("attachment", F.transform("attachments", lambda a: a["sha256"])))))
 
 
+def evaluated(links: DataFrame, current: DataFrame) -> DataFrame:
+    """``current`` with each ``reputation`` computed anew from the others; the last one becomes ``before``.
+
+    The joins merge sorted rows: a broadcast would pass the tables through the driver in every round.
+    """
+    passed = links.hint("merge").join(current.select("id", "reputation"), "id").groupBy("node").agg((F.avg("reputation") / 2).alias("half"))
+    received = links.hint("merge").join(passed, "node").groupBy("id").agg(F.sum(F.col("n") * F.col("half")).alias("more"))
+    return current.hint("merge").join(received, "id", "left").select(
+        "id", "own", "messages", ((F.col("own") + F.coalesce("more", F.lit(0.0))) / F.col("messages")).alias("reputation"),
+        F.col("reputation").alias("before"))
+
+
 def reputations(analyses: DataFrame, labels: DataFrame, within: float = EXACT_WITHIN) -> DataFrame:
     """``indicator``, its ``reputation`` from 0 to 1, its ``messages`` and how many of them are ``labelled``."""
     known = labels.where(F.col("label").isin("phish", "legit")).select("message_id", (F.col("label") == "phish").cast("double").alias("bad"))
-    nodes = checkpointed(analyses.join(known, "message_id", "left").groupBy(
+    nodes = checkpointed(analyses.hint("merge").join(known, "message_id", "left").groupBy(
         message_indicators().alias("indicators"), F.col("bad").isNotNull().alias("known")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("bad", F.col("score") / 200)).alias("own"))
         .withColumn("node", F.monotonically_increasing_id()))
-    links = checkpointed(nodes.select("node", "known", "n", "own", F.explode("indicators").alias("indicator")))
-    totals = checkpointed(links.groupBy("indicator").agg(
-        F.sum("n").alias("messages"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("labelled"), F.sum("own").alias("own")))
-    spreading = links.where("not known").select("node", "n", "indicator")
-    current = totals.select("indicator", (F.col("own") / F.col("messages")).alias("reputation"))
+    found = nodes.select("node", "known", "n", "own", F.explode("indicators").alias("indicator"))
+    totals = checkpointed(found.groupBy("indicator").agg(
+        F.sum("n").alias("messages"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("labelled"), F.sum("own").alias("own"))
+        .withColumn("id", F.monotonically_increasing_id()))
+    links = checkpointed(found.where("not known").hint("merge").join(totals.select("indicator", "id"), "indicator").select("node", "n", "id"))
+    current = totals.select("id", "own", "messages", (F.col("own") / F.col("messages")).alias("reputation"))
     change = 1.0
     while change > within:
-        passed = spreading.join(current, "indicator").groupBy("node").agg((F.avg("reputation") / 2).alias("half"))
-        received = spreading.join(passed, "node").groupBy("indicator").agg(F.sum(F.col("n") * F.col("half")).alias("more"))
-        after = checkpointed(totals.join(received, "indicator", "left").join(current.withColumnRenamed("reputation", "before"), "indicator")
-                             .select("indicator", ((F.col("own") + F.coalesce("more", F.lit(0.0))) / F.col("messages")).alias("reputation"), "before"))
-        change = after.agg(F.max(F.abs(F.col("reputation") - F.col("before")))).first()[0] or 0.0
-        current = after.drop("before")
-    return totals.join(current, "indicator").select("indicator", "reputation", "messages", "labelled")
+        current = checkpointed(evaluated(links, current))
+        change = current.agg(F.max(F.abs(F.col("reputation") - F.col("before")))).first()[0] or 0.0
+    return totals.hint("merge").join(current.select("id", "reputation"), "id").select("indicator", "reputation", "messages", "labelled")
 
 
 def indicator_reputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_reputations_solve_their_equations(spark):
         assert r.messages == sum(n in x for x in names.values()) and r.labelled == sum(n in names[i] for i in fixed)
 
 
+def test_rounds_of_reputations_are_not_collected(spark):
+    links = spark.createDataFrame([(1, 2, 7), (1, 2, 8)], "node long, n long, id long")
+    current = spark.createDataFrame([(7, 0.5, 2, 0.25), (8, 1.5, 3, 0.75)], "id long, own double, messages long, reputation double")
+    after = reputation.evaluated(links, current)
+    assert sorted(map(tuple, after.collect())) == [(7, 0.5, 2, 0.5, 0.25), (8, 1.5, 3, pytest.approx(2 / 3), 0.75)]
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_recall_counts_reasons_of_current_labels_only(spark):
     verdicts = {1: (True, True), 2: (False, True), 3: (True, False), 4: (True, True), 5: (True, True)}
     analyses = spark.createDataFrame(
