@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from mailrisk import schemas
+from mailrisk import config, schemas
 from mailrisk.operators.arrival_log import append_new, read_log
 from mailrisk.operators.upsert import compact, merge_batch, read_keyed_table
 from mailrisk.plans import gateway
@@ -40,6 +40,12 @@ def test_late_messages_raise_one_alert(spark, scratch):
     assert sorted(r.message_id for r in read_log(spark, table, jobs.SCORES).collect()) == [1, 2, 4]
 
 
+def test_alerts_evaluate_each_rule_once(spark):
+    scored = jobs._scored(spark.createDataFrame([], schemas.RAW_MAIL), config.DEFAULT_CONFIG)
+    plan = jobs.high_risk_messages(scored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EXECUTABLE_ATTACHMENT") == 1
+
+
 def test_unreadable_messages_are_quarantined_once(spark, scratch):
     table = run_with_restart(spark, scratch, jobs.start_rejects_quarantine)
     assert sorted(r.message_id for r in read_log(spark, table, jobs.REJECTS).collect()) == [3, 5]
